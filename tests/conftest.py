@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def _session() -> SparkSession:
+    # Python workers import the package from the checkout
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if REPO not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + paths)
     spark = (
         SparkSession.builder.master("local[8]")
         .appName("vecframe-tests")

@@ -20,9 +20,17 @@ _INT = r"^-?[0-9]+$"
 _NUM = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 
-def vector_pattern(dim: int) -> str:
-    """'[' then ``dim`` comma-separated finite decimal numbers then ']', spaces optional."""
-    return rf"^\[ *{_NUM}(?: *, *{_NUM}){{{dim - 1}}} *\]$"
+def is_vector_text(c: Column, dim: int) -> Column:
+    """'[' then ``dim`` comma-separated finite decimal numbers then ']', spaces optional.
+
+    Checked element by element after one split: a single pattern repeating a
+    group ``dim`` times would recurse once per repetition in the JVM's regex
+    engine.
+    """
+    inner = F.regexp_extract(c, r"^\[(.*)\]$", 1)
+    parts = F.split(inner, ",")
+    shaped = c.startswith("[") & c.endswith("]") & (F.size(parts) == dim)
+    return F.coalesce(shaped & F.forall(parts, lambda x: x.rlike(rf"^ *{_NUM} *$")), F.lit(False))
 
 
 def _try_long(t: Column) -> Column:
@@ -39,7 +47,7 @@ def parse_vector(c: Column) -> Column:
 def reject_reason(dim: int = ARTICLE_DIM, max_len: int = ARTICLE_TEXT_MAX, check_id: bool = True) -> Column:
     """The first rule a feed line breaks, NULL when the line is accepted."""
     id_ok = F.coalesce(_try_long(F.trim(F.col("id"))).isNotNull(), F.lit(False))
-    vec_ok = F.coalesce(F.col("title_vector").rlike(vector_pattern(dim)), F.lit(False))
+    vec_ok = is_vector_text(F.col("title_vector"), dim)
     too_long = F.lit(False)
     for c in ("title", "link", "publication"):
         too_long = too_long | F.coalesce(F.char_length(c) > max_len, F.lit(False))
