@@ -1,33 +1,8 @@
 import os
-import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
-
-
-REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-
-
-def _session() -> SparkSession:
-    # Python workers import the package from the checkout
-    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if REPO not in paths:
-        os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + paths)
-    spark = (
-        SparkSession.builder.master("local[8]")
-        .appName("vecframe-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
-    spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    return spark
+
+from session import _session
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,8 @@ plan reads deletes the data before it is read.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ BUCKET_COL = "bucket"
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    """A path or URI reduced to its path part, without a trailing slash."""
+    parsed = urlparse(path)
+    p = parsed.path if parsed.scheme else path
+    return p.rstrip("/")
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:

@@ -67,17 +67,22 @@ def article_json_schema() -> T.StructType:
 
 
 def row_file_import(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                    file_col: str = "batch_id") -> DataFrame:
+                    file_col: str = "batch_id", pattern: str | None = None) -> DataFrame:
     """Rows of JSON-lines files under ``path``, each with its file's id and 0-based line position.
 
-    Files are laid out as ``<path>/<file_col>=<id>/<file>.json``; every file is
-    read whole so that line order is exact, then split and parsed with the
-    declared schema (no inference).
+    Files are laid out as ``<path>/<file_col>=<id>/<file>``; every file is
+    read whole (one row per file) so that line order is exact, then split and
+    parsed with the declared schema (no inference). A file must fit in one
+    task's memory.
     """
     schema = schema or article_json_schema()
-    raw = spark.read.option("wholetext", True).text(path)
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    raw = reader.load(path)
+    text = F.col("content").cast("string")
     lines = raw.select(F.col(file_col).cast("long").alias(file_col),
-                       F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"))
+                       F.posexplode(F.split(F.regexp_replace(text, r"\n$", ""), "\n")).alias("pos", "line"))
     parsed = lines.where(F.col("line") != "").select(file_col, F.col("pos").cast("int").alias("pos"),
                                                      F.from_json("line", schema).alias("r"))
     return parsed.select(file_col, "pos", *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
