@@ -28,3 +28,9 @@ def test_bucket_read_touches_one_folder(spark, sf001):
 def test_key_range_read_uses_requested_split_count(spark, sf001):
     assert reads.publication_read(spark, sf001).rdd.getNumPartitions() == 3
     assert reads.high_claps_vector_read(spark, sf001).rdd.getNumPartitions() == 6
+
+
+def test_partition_read_prunes_folders(spark, sf001):
+    from vecframe.plans import feed_jobs
+    plan = feed_jobs.feed_partition_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(partition" in plan and "feed" in plan.split("PartitionFilters: ")[1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vecframe.operators.ivf import train_centroids
 from vecframe.operators.mutate import auto_id, delete_where, upsert
-from vecframe.operators.write import PARTITION_COL, collection_create, insert
+from vecframe.operators.write import PARTITION_COL, collection_create, insert, partition_scan
 from vecframe.runtime import run_path, table
 from vecframe.schema import ARTICLE_COLUMNS, ARTICLE_FIELDS, describe, with_schema
 from vecframe.sources import feed as FD
@@ -73,6 +73,12 @@ def article_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*ARTICLE_COLUMNS, PARTITION_COL)
 
 
+def feed_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the 'feed' partition of the appended collection with claps >= 100, reading only that folder."""
+    coll = article_append(spark, data_dir)
+    return partition_scan(coll, [FEED_PARTITION], F.col("claps") >= 100).select(*ARTICLE_COLUMNS)
+
+
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct ids per partition folder of the appended collection."""
     coll = article_append(spark, data_dir)

@@ -48,6 +48,7 @@ REFERENCE_SQL = {
     "feed_upsert_articles": "articles_upserted_from_feed.sql",
     "article_append": "articles_with_feed_partition.sql",
     "partition_row_counts": "rows_per_partition.sql",
+    "feed_partition_scan": "feed_partition_high_claps.sql",
     "article_knn_exact": "exact_l2_topk_per_request.sql",
     "streaming_knn_answers": "exact_l2_topk_per_request.sql",
     "article_ip_knn": "inner_product_topk_per_request.sql",
