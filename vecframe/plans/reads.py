@@ -100,24 +100,18 @@ def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_batched_read(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Every article with id >= 0 in n exact equal-count id batches, each read as its own range.
+    """Every article with id >= 0 in n exact equal-count id batches, with each row's batch.
 
-    The batch ranges are planned from the key column alone (a bounded table of
-    n rows); every batch is then a separate range read whose bounds reach the
-    Parquet scan, and the batches together cover every matching row.
+    One scan: each row's exact rank among the matching ids gives its batch, so
+    batch b is the inclusive id range from its least to its greatest id and
+    every matching row lands in exactly one batch. Rows are then laid out one
+    batch per task.
     """
     arts = table(spark, data_dir, "articles")
-    matching = arts.where("id >= 0")
-    ranges = key_range_split(matching, ARTICLE_KEY, n).orderBy("split_id").collect()
-    fields = ["id", "reading_time", "publication", "claps"]
-    parts = [key_range_scan(matching, ARTICLE_KEY, r["start_key"], r["end_key"])
-             .select(F.lit(r["split_id"]).cast("int").alias("batch"), *fields) for r in ranges]
-    if not parts:
-        return matching.select(F.lit(None).cast("int").alias("batch"), *fields).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    matching = arts.where("id >= 0").select("id", "reading_time", "publication", "claps")
+    tagged = key_batches(matching, ARTICLE_KEY, n)
+    return (tagged.repartitionByRange(n, "batch")
+            .select(F.col("batch").cast("int").alias("batch"), "id", "reading_time", "publication", "claps"))
 
 
 def key_batches(df: DataFrame, key: str, n: int) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecframe.operators.cells import range_pairs
 from vecframe.operators.mutate import lookup_by_keys
 from vecframe.operators.search import knn_join, knn_search, pair_join
 from vecframe.runtime import table
@@ -98,7 +99,12 @@ def request_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_articles_exact(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For every article, its k nearest other articles by exact squared L2."""
+    """For every article, its k nearest other articles by exact squared L2.
+
+    Every pair is scored: the articles are shipped to the tasks as queries in
+    batches of bounded size, one pass over the collection per batch. The
+    scalable form of this job is ``related_articles_ivf``.
+    """
     arts = table(spark, data_dir, "articles")
     hits = knn_join(arts, arts, key="id", field="title_vector", query_key="id",
                     query_field="title_vector", k=k, dim=ARTICLE_DIM, exclude_self=True,
@@ -107,9 +113,12 @@ def related_articles_exact(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 
 def near_duplicate_articles(spark: SparkSession, data_dir: str, max_l2: float = NEAR_DUPLICATE_L2) -> DataFrame:
-    """Pairs of articles (id_a < id_b) within a small squared L2 distance; zero vectors left out."""
+    """Pairs of articles (id_a < id_b) within a small squared L2 distance; zero vectors left out.
+
+    Exact range join pruned by cells and the triangle inequality, scoring
+    every pair instead when the cells cannot separate the vectors.
+    """
     arts = table(spark, data_dir, "articles").where(F.exists("title_vector", lambda x: x != 0))
-    pairs = pair_join(arts, arts, left_key="id", right_key="id", field="title_vector",
-                      dim=ARTICLE_DIM, max_l2=max_l2)
+    pairs = range_pairs(arts, "id", "title_vector", ARTICLE_DIM, max_l2)
     return pairs.select(F.col("left_id").alias("id_a"), F.col("right_id").alias("id_b"),
                         F.col("l2").alias("score"))
