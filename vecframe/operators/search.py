@@ -102,9 +102,9 @@ def knn_join(
         ccols.append(F.col(group[0]).alias("cgroup"))
     cand = candidates.select(*ccols).where(F.size("cvec") == dim)
     if group:
-        # semi-join on the (small) set of query groups prunes candidates early
-        cand = cand.join(F.broadcast(q.select(F.col("qgroup").alias("cgroup")).distinct()),
-                         "cgroup", "left_semi")
+        # semi-join on the set of query groups prunes candidates early; adaptive
+        # execution broadcasts it only when its measured size allows
+        cand = cand.join(q.select(F.col("qgroup").alias("cgroup")).distinct(), "cgroup", "left_semi")
     cand = ensure_parallel(cand)
 
     out_schema = "qid long, cid long, score double, k int"
