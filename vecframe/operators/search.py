@@ -97,6 +97,8 @@ def knn_join(
          .select(*qcols).where(F.col("k") > 0))
     if group:
         q = q.where(F.col("qgroup").isNotNull())
+    # the query side is counted, collected and (with groups) joined: compute it once
+    q = q.checkpoint(eager=True)
     ccols = [F.col(key).cast("long").alias("cid"), F.col(field).alias("cvec")]
     if group:
         ccols.append(F.col(group[0]).alias("cgroup"))

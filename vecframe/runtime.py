@@ -44,3 +44,22 @@ def ensure_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFra
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the files a DataFrame reads: path, length and modification time of each.
+
+    Equal fingerprints mean the same input bytes, so tables derived from the
+    input (an index, say) can be reused instead of rebuilt.
+    """
+    import hashlib
+
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
