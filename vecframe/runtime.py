@@ -41,11 +41,26 @@ def ensure_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFra
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    if _planned_partitions(df) >= want:
         return df
     return df.repartition(want)
 
 
+def _planned_partitions(df: DataFrame) -> int:
+    """Partition count of a plan without running shuffles.
+
+    A plan with a shuffle is left as the shuffle lays it out (its width is set
+    by the shuffle partition count and adaptive execution), so it reports the
+    parallelism it will get; only for a plain scan is the RDD asked, which
+    just lists the file splits. (Asking the RDD of a plan with shuffles would
+    run those shuffles first.)
+    """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan:
+        return df.sparkSession.sparkContext.defaultParallelism
+    return df.rdd.getNumPartitions()
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """A digest of the files a DataFrame reads: path, length and modification time of each.
 
