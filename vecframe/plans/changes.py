@@ -57,9 +57,11 @@ def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.countDistinct("seq").alias("messages"), F.countDistinct(KEY).alias("articles")))
 
 
-def change_reject_reason(op: Column, payload: Column) -> Column:
-    """First failing rule of a change message, NULL when it may be applied."""
-    v = J.parse(payload)
+def change_reject_reason(op: Column, v: Column) -> Column:
+    """First failing rule of a change message, NULL when it may be applied.
+
+    ``v`` is the payload parsed once to a Variant (NULL when it is not JSON).
+    """
     is_insert = op == C.INSERT
     missing = F.lit(False)
     for name in PAYLOAD_TEXT + PAYLOAD_INTS:
@@ -79,7 +81,8 @@ def change_reject_reason(op: Column, payload: Column) -> Column:
 def change_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each malformed message once, with the first rule it breaks."""
     log = C.dedupe_messages(table(spark, data_dir, "article_changes"), "seq")
-    return (log.withColumn("reason", change_reject_reason(F.col("op"), F.col("payload")))
+    parsed = log.withColumn("_v", J.parse(F.col("payload")))
+    return (parsed.withColumn("reason", change_reject_reason(F.col("op"), F.col("_v")))
             .where(F.col("reason").isNotNull()).select("seq", KEY, "reason"))
 
 
@@ -94,7 +97,7 @@ def merge_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
     win = (C.latest_changes(changes, KEY).select(F.col(KEY).alias("id"), "op", "payload")
            .withColumn("_chg", F.lit(True)))
     base = articles.withColumn("_old", F.lit(True))
-    j = base.join(win, "id", "full_outer")
+    j = base.join(win.withColumn("_v", J.parse(F.col("payload"))), "id", "full_outer")
     changed = F.col("_chg").isNotNull()
     out_cols = []
     for name in ARTICLE_COLUMNS:
@@ -107,7 +110,7 @@ def merge_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _payload_col(name: str) -> Column:
-    v = J.parse(F.col("payload"))
+    v = F.col("_v")
     obj = J.is_object(v)
     if name in PAYLOAD_TEXT:
         return F.when(obj, J.string_at(v, f"$.{name}"))
