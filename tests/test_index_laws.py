@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from vecframe.functions.vectors import with_unit_vector
 from vecframe.operators.search import knn_join

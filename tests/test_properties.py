@@ -111,3 +111,25 @@ def test_range_and_predicate_combine_as_whole_expressions(spark):
     got = key_range_scan(df, "id", 2, 4, "claps >= 30 OR claps < 10")
     assert sorted(r.id for r in got.collect()) == [3, 4]
     assert key_range_scan(df, "id", 5, 4).count() == 0
+
+
+def _expected_splits(keys, n):
+    keys = sorted(keys)
+    m = len(keys)
+    out = {}
+    for r, k in enumerate(keys):
+        sid = min(r // (m // n), n - 1) if m >= n else r
+        lo, hi, c = out.get(sid, (k, k, 0))
+        out[sid] = (min(lo, k), max(hi, k), c + 1)
+    return sorted((s, lo, hi, c) for s, (lo, hi, c) in out.items())
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_splits_match_a_sorted_list(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    keys = rnd.sample(range(-10_000, 10_000), rnd.randint(1, 300))
+    n = rnd.randint(1, 40)
+    parts = rnd.randint(1, 9)
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
+    assert _splits(df, "k", n) == _expected_splits(keys, n)
