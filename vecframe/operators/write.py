@@ -103,9 +103,8 @@ def write_sorted(df: DataFrame, path: str, field: str, num_files: int | None = N
     or prefix filter on ``field`` skips files by their min/max statistics.
     """
     refuse_self_overwrite(df, path)
-    n = num_files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, F.col(field)).sortWithinPartitions(field)
-     .write.mode("errorifexists").parquet(path))
+    ranged = df.repartitionByRange(num_files, F.col(field)) if num_files else df.repartitionByRange(F.col(field))
+    ranged.sortWithinPartitions(field).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -89,24 +89,38 @@ def change_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
     """The collection after applying the whole log, with an ``_indexed`` flag.
 
-    One full outer join on the key: articles without a change stay, a winning
-    delete removes the row, a winning insert takes the payload's typed fields
-    and keeps the stored vector (NULL for ids new to the collection).
-    ``_indexed`` tells whether the id was in the collection before.
+    Articles without a change stay, a winning delete removes the row, a winning
+    insert takes the payload's typed fields and keeps the stored vector (NULL
+    for ids new to the collection). ``_indexed`` tells whether the id was in
+    the collection before.
+
+    Plan: the collection is left-joined with the per-key winners (one row per
+    changed key, which adaptive execution broadcasts when it is small, so the
+    vectors need not move), and the winners for new ids come from an anti-join
+    against the collection's id column alone.
     """
     win = (C.latest_changes(changes, KEY).select(F.col(KEY).alias("id"), "op", "payload")
-           .withColumn("_chg", F.lit(True)))
-    base = articles.withColumn("_old", F.lit(True))
-    j = base.join(win.withColumn("_v", J.parse(F.col("payload"))), "id", "full_outer")
-    changed = F.col("_chg").isNotNull()
-    out_cols = []
+           .withColumn("_v", J.parse(F.col("payload"))))
+    existing = articles.join(win, "id", "left")
+    changed = F.col("op").isNotNull()
+    kept_cols = []
     for name in ARTICLE_COLUMNS:
         if name in ("id", "title_vector"):
-            out_cols.append(F.col(name))
+            kept_cols.append(F.col(name))
         else:
-            out_cols.append(F.when(changed, _payload_col(name)).otherwise(F.col(name)).alias(name))
-    return (j.where(~changed | (F.col("op") == C.INSERT))
-            .select(*out_cols, F.col("_old").isNotNull().alias("_indexed")))
+            kept_cols.append(F.when(changed, _payload_col(name)).otherwise(F.col(name)).alias(name))
+    old = (existing.where(~changed | (F.col("op") == C.INSERT))
+           .select(*kept_cols, F.lit(True).alias("_indexed")))
+    fresh = win.where(F.col("op") == C.INSERT).join(articles.select("id"), "id", "left_anti")
+    new_cols = []
+    for name in ARTICLE_COLUMNS:
+        if name == "id":
+            new_cols.append(F.col("id"))
+        elif name == "title_vector":
+            new_cols.append(F.lit(None).cast("array<float>").alias(name))
+        else:
+            new_cols.append(_payload_col(name).alias(name))
+    return old.unionByName(fresh.select(*new_cols, F.lit(False).alias("_indexed")))
 
 
 def _payload_col(name: str) -> Column:
