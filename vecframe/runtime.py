@@ -13,9 +13,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that write intermediate or result tables put them below this folder so
     that every executor can read them and a lost executor loses nothing.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
@@ -78,3 +76,10 @@ def input_fingerprint(df: DataFrame) -> str:
         st = path.getFileSystem(conf).getFileStatus(path)
         parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
