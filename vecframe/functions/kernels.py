@@ -103,8 +103,9 @@ def topk_pairs(
 ):
     """For each row of ``q`` the ``k`` best rows of ``x``.
 
-    ``allowed(qi_block, cost)`` may mark pairs as excluded by returning a boolean
-    mask of the cost matrix's shape. Ties break on ``x_keys`` (default: the row
+    ``allowed(start, shape)`` may exclude pairs: given the first query row of
+    a block and the block's (rows, len(x)) shape it returns a boolean mask of
+    that shape, False for excluded pairs. Ties break on ``x_keys`` (default: the row
     index of ``x``). Returns flat arrays (query_row, x_row, score) sorted by
     query row, then score best first, then key.
     """
