@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vecframe.operators.write import collection_create
 from vecframe.runtime import run_path, table
+from vecframe.schema import ARTICLE_FIELDS
 from vecframe.streaming import jobs as S
 
 
@@ -17,11 +19,17 @@ def article_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article collection ingested from the export read as a stream."""
+    """The article collection ingested from the export read as a stream.
+
+    After the stream has consumed the available input, the per-batch winners
+    are compacted into a typed collection (latest line per id), which is
+    returned read back.
+    """
     base = run_path(spark, "feed-stream")
     stream = S.file_stream(spark, data_dir, "article_feed.parquet")
     S.feed_ingest_stream(stream, f"{base}/sink", f"{base}/checkpoint")
-    return S.feed_collection(spark, f"{base}/sink")
+    return collection_create(S.feed_collection(spark, f"{base}/sink"), f"{base}/collection", ARTICLE_FIELDS,
+                             replace=True)
 
 
 def streaming_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
