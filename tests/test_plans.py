@@ -34,3 +34,9 @@ def test_partition_read_prunes_folders(spark, sf001):
     from vecframe.plans import feed_jobs
     plan = feed_jobs.feed_partition_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition" in plan and "feed" in plan.split("PartitionFilters: ")[1]
+
+
+def test_prefix_filter_reaches_the_sorted_layout(spark, sf001):
+    from vecframe.plans import books
+    plan = books.book_title_prefix_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(book_title,Atlas )" in plan
