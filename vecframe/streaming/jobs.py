@@ -40,19 +40,36 @@ def run_to_end(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def changelog_stream(changes: DataFrame, sink: str, checkpoint: str, key: str = "article_id") -> None:
     """Keep the latest (ts, seq) message per key of a change stream, deletes included.
 
     A stateful aggregation holds one winner per key ever seen (deletes stay in
     state, so a late older insert cannot revive a key; no watermark may drop
-    them). Update mode emits only the keys a micro-batch changed.
+    them). Update mode emits only the keys a micro-batch changed. That state
+    grows with the key space, so unless the session names a state store of
+    its own, the query runs on the RocksDB store, which keeps state on disk;
+    the choice is recorded in the checkpoint and kept on restart.
     """
+    spark = changes.sparkSession
     valid = changes.where(F.col("op").isin(INSERT, DELETE))
     win = (valid.groupBy(key)
            .agg(F.max_by(F.struct("ts", "seq", "op", "payload"), F.struct("ts", "seq")).alias("w"))
            .select(key, "w.ts", "w.seq", "w.op", "w.payload"))
-    q = (win.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_batch_writer(sink)).trigger(availableNow=True).start())
+    previous = spark.conf.get(_STATE_PROVIDER, None)
+    if previous is None or previous.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        q = (win.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(_batch_writer(sink)).trigger(availableNow=True).start())
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_PROVIDER)
+        else:
+            spark.conf.set(_STATE_PROVIDER, previous)
     run_to_end(q)
 
 
