@@ -39,9 +39,14 @@ def _try_long(t: Column) -> Column:
 
 
 def parse_vector(c: Column) -> Column:
-    """Vector text of the accepted form to ``array<float>`` (nearest float per value)."""
+    """Vector text such as ``[0.1, 0.2]`` to ``array<float>`` (nearest float per value).
+
+    Text without the brackets gives NULL and an element that is not a number
+    gives a NULL element; nothing is evaluated.
+    """
     inner = F.regexp_extract(c, r"^\[(.*)\]$", 1)
-    return F.transform(F.split(inner, ","), lambda x: F.trim(x).cast("float"))
+    values = F.transform(F.split(inner, ","), lambda x: F.trim(x).try_cast("float"))
+    return F.when(c.rlike(r"^\[.*\]$"), values)
 
 
 def reject_reason(dim: int = ARTICLE_DIM, max_len: int = ARTICLE_TEXT_MAX, check_id: bool = True) -> Column:
