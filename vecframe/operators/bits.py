@@ -93,7 +93,7 @@ def hamming_knn(items: DataFrame, key: str, field: str, nbytes: int, k: int,
     for tbl in query_batches(cand, "_k", nbytes + 16, broadcast_bytes):
         qw, ok = K.binary_to_words(tbl.column("_b"), nbytes)
         bc = spark.sparkContext.broadcast({"w": qw, "k": tbl.column("_k").to_numpy()[ok],
-                                           "b": np.array(tbl.column("_b").to_pylist(), dtype=object)[ok]})
+                                           "b": tbl.column("_b").combine_chunks().filter(pa.array(ok))})
         parts.append(cand.mapInArrow(_hamming_task(bc, nbytes, w, k), schema))
     local = parts[0]
     for p in parts[1:]:
@@ -112,7 +112,7 @@ def _hamming_task(bc, nbytes: int, w: int, k: int):
         for rb in batches:
             xw, ok = K.binary_to_words(rb.column("_b"), nbytes)
             xk = rb.column("_k").to_numpy(zero_copy_only=False)[ok]
-            xb = np.array(rb.column("_b").to_pylist(), dtype=object)[ok]
+            xb = rb.column("_b").filter(pa.array(ok))
             if len(xk) == 0:
                 continue
             step = max(1, (1 << 22) // max(len(xk) * w, 1))
@@ -137,8 +137,8 @@ def _hamming_task(bc, nbytes: int, w: int, k: int):
                 acc.append((qi + s, xi, d[qi, xi], xk, xb))
         for qi, xi, dist, xk, xb in acc:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(qk[qi], pa.int64()), pa.array(list(qb[qi]), pa.binary()),
-                 pa.array(xk[xi], pa.int64()), pa.array(list(xb[xi]), pa.binary()),
+                [pa.array(qk[qi], pa.int64()), qb.take(pa.array(qi)),
+                 pa.array(xk[xi], pa.int64()), xb.take(pa.array(xi)),
                  pa.array(dist.astype(np.int32), pa.int32())],
                 names=["q_k", "q_b", "n_k", "n_b", "hamming"])
     return run

@@ -51,8 +51,13 @@ def query_batches(queries: DataFrame, key: str, row_bytes: int, budget: int) ->
         yield queries.where(F.pmod(F.xxhash64(F.col(key)), F.lit(nb)) == b).toArrow()
 
 
-def _codes(values, lookup: dict) -> np.ndarray:
-    return np.fromiter((lookup.get(v, -1) for v in values), dtype=np.int64, count=len(values))
+def _codes(values: pa.Array, groups: pa.Array) -> np.ndarray:
+    """Position of each value in the sorted distinct ``groups``; -1 when absent or NULL."""
+    import pyarrow.compute as pc
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    idx = pc.index_in(values.cast(groups.type), value_set=groups)
+    return idx.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def knn_join(
@@ -121,10 +126,10 @@ def knn_join(
             "k": tbl.column("k").to_numpy()[ok].astype(np.int64),
         }
         if group:
-            groups = np.array(tbl.column("qgroup").to_pylist(), dtype=object)[ok]
-            lookup = {g: i for i, g in enumerate(sorted(set(groups)))}
-            payload["qgroup"] = _codes(groups, lookup)
-            payload["lookup"] = lookup
+            qgroups = tbl.column("qgroup").combine_chunks().filter(pa.array(ok))
+            distinct = pa.array(sorted(set(qgroups.to_pylist())), qgroups.type)
+            payload["qgroup"] = _codes(qgroups, distinct)
+            payload["groups"] = distinct
         bc = spark.sparkContext.broadcast(payload)
         parts.append(cand.mapInArrow(_knn_task(bc, dim, metric, bool(group), exclude_self), out_schema))
     if not parts:
@@ -165,7 +170,7 @@ def _knn_task(bc, dim: int, metric: str, grouped: bool, exclude_self: bool):
             keys = rb.column("cid").to_numpy(zero_copy_only=False)[ok]
             masks = []
             if grouped:
-                cg = _codes(rb.column("cgroup").to_pylist(), p["lookup"])[ok]
+                cg = _codes(rb.column("cgroup"), p["groups"])[ok]
                 masks.append(lambda s, shape, cg=cg: p["qgroup"][s:s + shape[0], None] == cg[None, :])
             if exclude_self:
                 masks.append(lambda s, shape, keys=keys: qid[s:s + shape[0], None] != keys[None, :])
