@@ -89,3 +89,9 @@ def test_full_probe_equals_exact_search(spark, sf001):
 def test_recall_never_falls_with_more_probes(spark, sf001):
     r = ivf_jobs.ivf_recall_evaluation(spark, sf001).toPandas().sort_values("nprobe")
     assert (r.mean_recall.diff().dropna() >= -1e-12).all()
+
+
+def test_list_balance_covers_every_article(spark, sf001):
+    out = ivf_jobs.ivf_list_balance(spark, sf001).toPandas()
+    assert out.rows.sum() == table(spark, sf001, "articles").count()
+    assert abs(out.share.sum() - 1) < 1e-9 and out.list_id.is_unique

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.operators.cells import range_pairs
+from vecframe.operators.components import connected_components
 from vecframe.operators.mutate import lookup_by_keys
 from vecframe.operators.search import knn_join, knn_search, pair_join
 from vecframe.runtime import table
@@ -122,3 +123,16 @@ def near_duplicate_articles(spark: SparkSession, data_dir: str, max_l2: float =
     pairs = range_pairs(arts, "id", "title_vector", ARTICLE_DIM, max_l2)
     return pairs.select(F.col("left_id").alias("id_a"), F.col("right_id").alias("id_b"),
                         F.col("l2").alias("score"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, max_l2: float = NEAR_DUPLICATE_L2) -> DataFrame:
+    """Groups of articles linked by near-duplicate pairs (reposts of reposts).
+
+    One row per article that has at least one near duplicate: its id, the
+    group's smallest id as group_id, and the group's size.
+    """
+    pairs = near_duplicate_articles(spark, data_dir, max_l2)
+    comp = connected_components(pairs, "id_a", "id_b")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (comp.join(sizes, "component")
+            .select(F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size"))
