@@ -40,3 +40,10 @@ def test_prefix_filter_reaches_the_sorted_layout(spark, sf001):
     from vecframe.plans import books
     plan = books.book_title_prefix_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(book_title,Atlas )" in plan
+
+
+def test_exact_rank_window_is_partitioned_by_bucket(spark, sf001):
+    plan = reads.key_range_splits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window [row_number()" in plan
+    assert "hashpartitioning(_bucket" in plan
+    assert "SinglePartition" not in plan
