@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecframe.operators.splits import tag_splits
+from vecframe.operators.splits import key_range_split, ranges_expr
 from vecframe.operators.write import BUCKET_COL, partition_by_key, read_bucket, refuse_self_overwrite
 from vecframe.runtime import run_path, table
 from vecframe.schema import ARTICLE_COLUMNS
@@ -33,9 +33,16 @@ def bucket_partition_read(spark: SparkSession, data_dir: str, publication: str =
 
 
 def export_key_ranges(df: DataFrame, path: str, key: str, n: int) -> DataFrame:
-    """Write rows into n folders of exact equal-count key ranges; return them read back."""
+    """Write rows into n folders of exact equal-count key ranges; return them read back.
+
+    The ranges are computed from the key column alone (n rows reach the
+    driver); each full row is then tagged by a search over those ranges, so
+    wide rows are written straight from their scan without a sort or shuffle.
+    """
     refuse_self_overwrite(df, path)
-    tagged, _ = tag_splits(df, key, n)
+    ranges = [(r["split_id"], r["start_key"], r["end_key"])
+              for r in key_range_split(df.select(key), key, n).collect()]
+    tagged = df.withColumn("split_id", ranges_expr(F.col(key), ranges))
     tagged.write.mode("errorifexists").partitionBy("split_id").parquet(path)
     return df.sparkSession.read.parquet(path)
 
