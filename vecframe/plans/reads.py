@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecframe.operators.splits import key_range_split, split_id_expr, exact_rank
+from vecframe.operators.splits import exact_rank, key_range_split, ranges_expr, split_id_expr
 from vecframe.runtime import table
 from vecframe.sources.scan import collection_scan, key_range_scan, predicate_query, read_options
 
@@ -102,14 +102,16 @@ def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_batched_read(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Every article with id >= 0 in n exact equal-count id batches, with each row's batch.
 
-    One scan: each row's exact rank among the matching ids gives its batch, so
-    batch b is the inclusive id range from its least to its greatest id and
-    every matching row lands in exactly one batch. Rows are then laid out one
-    batch per task.
+    The n inclusive id ranges come from the id column alone (exact ranks, n
+    rows reach the driver); one scan then tags each row with the range that
+    holds it, so every matching row lands in exactly one batch. Rows are laid
+    out one batch per task.
     """
     arts = table(spark, data_dir, "articles")
     matching = arts.where("id >= 0").select("id", "reading_time", "publication", "claps")
-    tagged = key_batches(matching, ARTICLE_KEY, n)
+    ranges = [(r["split_id"], r["start_key"], r["end_key"])
+              for r in key_range_split(matching.select(ARTICLE_KEY), ARTICLE_KEY, n).collect()]
+    tagged = matching.withColumn("batch", ranges_expr(F.col(ARTICLE_KEY), ranges))
     return (tagged.repartitionByRange(n, "batch")
             .select(F.col("batch").cast("int").alias("batch"), "id", "reading_time", "publication", "claps"))
 
