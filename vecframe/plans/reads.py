@@ -127,3 +127,23 @@ def publication_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     arts = table(spark, data_dir, "articles")
     return arts.groupBy("publication").agg(F.count(F.lit(1)).alias("article_count"),
                                            F.sum("claps").alias("claps_total"))
+
+
+def publication_key(c):
+    """A publication name folded for comparison: trimmed, lower-case, inner white space collapsed."""
+    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+
+
+def publication_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the same publication that differ only in case or spacing.
+
+    One row per exact spelling whose folded name has more than one spelling:
+    the folded name, the spelling, its article count and the number of
+    spellings of that name. A cleaning report; nothing is collected per group.
+    """
+    arts = table(spark, data_dir, "articles").where(F.col("publication").isNotNull())
+    spellings = (arts.groupBy("publication").agg(F.count(F.lit(1)).alias("article_count"))
+                 .withColumn("publication_key", publication_key(F.col("publication"))))
+    per_key = spellings.groupBy("publication_key").agg(F.count(F.lit(1)).alias("spellings"))
+    return (spellings.join(per_key.where(F.col("spellings") > 1), "publication_key")
+            .select("publication_key", "publication", "article_count", "spellings"))

@@ -26,6 +26,7 @@ REFERENCE_SQL = {
     "split_row_counts": "launchpad_split_counts.sql",
     "key_batched_read": "three_id_batches.sql",
     "publication_article_counts": "publication_counts.sql",
+    "publication_variants": "publication_spelling_variants.sql",
     "key_range_export": "id_range_export_report.sql",
     "string_key_range_splits": "ext_key_ranges_8.sql",
     "bucket_partition_read": "launchpad_articles_eight_fields.sql",
