@@ -32,3 +32,27 @@ def test_vector_text_is_parsed_not_evaluated(spark):
     rows = {r.id: r.v for r in csv_vector_ingest(spark, _write(text), "v").collect()}
     assert rows["1"] == [0.5, -1.25, 2.0]
     assert rows["2"] is None
+
+
+def test_row_files_keep_line_order_across_splits(spark):
+    import json
+    from pyspark.sql import types as T
+    from vecframe.sources.bulk import row_file_import
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch, n in ((7, 400), (9, 3)):
+        os.makedirs(os.path.join(root, f"batch_id={batch}"))
+        with open(os.path.join(root, f"batch_id={batch}", "rows.json"), "w") as fh:
+            for i in range(n):
+                # made-up record rows: the id encodes the line number
+                fh.write(json.dumps({"id": batch * 1000 + i, "title": f"t{i}" * (i % 5)}) + "\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("title", T.StringType())])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = row_file_import(spark, root, schema)
+        assert df.rdd.getNumPartitions() >= 1
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 403
+    assert all(r.id == r.batch_id * 1000 + r.pos for r in rows)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecframe.operators.splits import exact_rank
 from vecframe.schema import ARTICLE_DIM, ARTICLE_FIELDS
 
 # Array columns of a column-based file and the article field each one fills.
@@ -67,22 +68,23 @@ def article_json_schema() -> T.StructType:
 
 
 def row_file_import(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                    file_col: str = "batch_id", pattern: str | None = None) -> DataFrame:
+                    file_col: str = "batch_id") -> DataFrame:
     """Rows of JSON-lines files under ``path``, each with its file's id and 0-based line position.
 
-    Files are laid out as ``<path>/<file_col>=<id>/<file>``; every file is
-    read whole (one row per file) so that line order is exact, then split and
-    parsed with the declared schema (no inference). A file must fit in one
-    task's memory.
+    Files are laid out as ``<path>/<file_col>=<id>/<file>`` and read as text,
+    split across tasks like any large file. A line's position is recovered
+    exactly from (file, start offset of its split, order within the split):
+    the distributed exact rank over that key, minus the rank of the file's
+    first line. Lines are parsed with the declared schema (no inference).
     """
     schema = schema or article_json_schema()
-    reader = spark.read.format("binaryFile")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    raw = reader.load(path)
-    text = F.col("content").cast("string")
-    lines = raw.select(F.col(file_col).cast("long").alias(file_col),
-                       F.posexplode(F.split(F.regexp_replace(text, r"\n$", ""), "\n")).alias("pos", "line"))
-    parsed = lines.where(F.col("line") != "").select(file_col, F.col("pos").cast("int").alias("pos"),
-                                                     F.from_json("line", schema).alias("r"))
+    raw = spark.read.text(path)
+    lines = raw.select(F.col(file_col).cast("long").alias(file_col), F.input_file_name().alias("_file"),
+                       F.input_file_block_start().alias("_block"), F.monotonically_increasing_id().alias("_seq"),
+                       F.col("value").alias("line")).where(F.col("line") != "")
+    ranked, _ = exact_rank(lines, ["_file", "_block", "_seq"], "_r")
+    first = ranked.groupBy("_file").agg(F.min("_r").alias("_r0"))
+    parsed = (ranked.join(first, "_file")
+              .select(file_col, (F.col("_r") - F.col("_r0")).cast("int").alias("pos"),
+                      F.from_json("line", schema).alias("r")))
     return parsed.select(file_col, "pos", *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
