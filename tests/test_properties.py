@@ -133,3 +133,21 @@ def test_splits_match_a_sorted_list(spark, seed):
     parts = rnd.randint(1, 9)
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
     assert _splits(df, "k", n) == _expected_splits(keys, n)
+
+
+def test_replacing_a_collection_keeps_the_old_version(spark):
+    import os
+    import tempfile
+    from vecframe.operators.write import collection_create, read_collection
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "coll")
+    first = spark.createDataFrame([(1, "a")], "id long, v string")
+    second = spark.createDataFrame([(2, "b"), (3, "c")], "id long, v string")
+    collection_create(first, path)
+    with pytest.raises(ValueError, match="already exists"):
+        collection_create(second, path)
+    got = collection_create(second, path, replace=True)
+    assert sorted(r.id for r in got.collect()) == [2, 3]
+    assert sorted(r.id for r in read_collection(spark, path).collect()) == [2, 3]
+    versions = [d for d in os.listdir(path) if d.startswith("v-")]
+    assert len(versions) == 2

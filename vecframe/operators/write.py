@@ -7,6 +7,8 @@ plan reads deletes the data before it is read.
 
 from __future__ import annotations
 
+import time
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from vecframe.schema import Field, with_schema
 
 PARTITION_COL = "partition"
 BUCKET_COL = "bucket"
+VERSION_PREFIX = "v-"
 
 
 def _norm(path: str) -> str:
@@ -34,19 +37,47 @@ def refuse_self_overwrite(df: DataFrame, path: str) -> None:
             raise ValueError(f"refusing to write {path}: it is an input of the data being written")
 
 
+def _versions(spark, path: str) -> list[str]:
+    """Complete versions of a collection folder, oldest first."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory())
+    done = [n for n in names if n.startswith(VERSION_PREFIX)
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS"))]
+    return [f"{path.rstrip('/')}/{n}" for n in done]
+
+
+def read_collection(spark, path: str) -> DataFrame:
+    """The newest complete version of a collection folder."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise ValueError(f"no collection at {path}")
+    return spark.read.parquet(versions[-1])
+
+
 def collection_create(df: DataFrame, path: str, fields: list[Field] | None = None,
                       replace: bool = False) -> DataFrame:
-    """Write a typed collection and return it read back.
+    """Write a typed collection into the folder ``path`` and return it read back.
 
     With ``fields`` the rows are cast to the declared storage types and carry
-    the field metadata (key, dimension, length limit). ``replace`` drops an
-    existing collection at ``path`` first; without it an existing one is an
-    error.
+    the field metadata (key, dimension, length limit). A collection folder
+    holds versions; ``replace`` adds a new version that readers of the folder
+    see instead of the old one, which is left in place (nothing is deleted).
+    Without ``replace`` an existing collection is an error. Writing a
+    collection from rows that are read from that same folder is refused.
     """
     refuse_self_overwrite(df, path)
+    spark = df.sparkSession
+    if _versions(spark, path) and not replace:
+        raise ValueError(f"a collection already exists at {path}")
     out = with_schema(df, fields) if fields else df
-    out.write.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    out.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def insert(df: DataFrame, path: str, partition: str | None = None) -> None:

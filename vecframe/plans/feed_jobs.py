@@ -24,7 +24,7 @@ FEED_PARTITION = "feed"
 
 def load_collection(spark: SparkSession, feed: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """Validate the feed, quarantine rejects, and (re)create the collection at ``path``."""
-    FD.rejected_lines(feed).write.mode("overwrite").parquet(quarantine_path)
+    FD.rejected_lines(feed).write.mode("errorifexists").parquet(quarantine_path)
     return collection_create(FD.load_articles(feed), path, ARTICLE_FIELDS, replace=True)
 
 
