@@ -47,3 +47,23 @@ def test_hot_key_compaction_aggregates_before_the_shuffle(spark):
     assert "partial_max_by" in plan
     got = {r.article_id: r.payload for r in snap.collect()}
     assert got[1] == "p297" and len(got) == 200
+
+
+def test_pruned_range_join_equals_all_pairs(spark):
+    from vecframe.operators import cells as CL
+    from vecframe.operators.search import pair_join
+
+    rng = np.random.default_rng(11)
+    # made-up vectors: eight tight, far-apart clusters, so the cells separate them
+    centres = rng.normal(0, 50, size=(8, 6))
+    vecs = np.vstack([c + rng.normal(0, 0.05, size=(60, 6)) for c in centres])
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "id long, v array<float>")
+    cells = CL.build_cells(df, "id", "v", 6, ncells=8)
+    group_of_list, _ = I.plan_groups(cells.sizes, cells.centres, 10 ** 9)
+    probes = CL.probe_cells(cells.members.select("id", "v"), cells, group_of_list, "id", "v", F.lit(0.2 ** 0.5))
+    work = probes.agg(F.sum("_work")).first()[0]
+    assert work < 0.5 * len(vecs) ** 2
+    got = sorted((r.left_id, r.right_id) for r in CL.range_pairs(df, "id", "v", 6, 0.2, ncells=8).collect())
+    want = sorted((r.left_id, r.right_id) for r in pair_join(df, df, left_key="id", right_key="id", field="v",
+                                                             dim=6, max_l2=0.2).collect())
+    assert got == want and len(want) > 0
