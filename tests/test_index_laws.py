@@ -95,3 +95,12 @@ def test_list_balance_covers_every_article(spark, sf001):
     out = ivf_jobs.ivf_list_balance(spark, sf001).toPandas()
     assert out.rows.sum() == table(spark, sf001, "articles").count()
     assert abs(out.share.sum() - 1) < 1e-9 and out.list_id.is_unique
+
+
+def test_published_index_is_reused_for_the_same_input(spark, sf001):
+    arts = table(spark, sf001, "articles")
+    a = ivf_jobs.fixed_index(spark, arts)
+    b = ivf_jobs.fixed_index(spark, arts)
+    assert (a.centroid_path, a.members_path) == (b.centroid_path, b.members_path)
+    other = ivf_jobs.reuse_or_build(spark, arts, "fixed-test-other", lambda: ivf_jobs.build_fixed_index(spark, arts, 16))
+    assert other.members_path != a.members_path and other.nlist == 16
