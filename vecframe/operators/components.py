@@ -1,10 +1,11 @@
-"""Connected components of an edge table by iterative min-label propagation.
+"""Connected components of an edge table by alternating star contractions.
 
-Every node starts with its own id as label; each round a node takes the
-smallest label among itself and its neighbours. Labels only fall, so the
-rounds stop when none changes, after at most the graph's diameter rounds.
-Each round is a join and an aggregation; lineage is cut with ``checkpoint()``
-so the plan does not grow with the number of rounds.
+Each round first hooks every node's larger neighbours to its smallest one, then
+its smaller neighbours, so trees turn into stars around the smallest id in a
+number of rounds that grows with the logarithm of the longest path. Minima are
+taken by aggregation, which combines inside each task, so a node with very many
+neighbours is never gathered in one place. Every round is written out, which
+keeps plans short and lets the job continue after executors are lost.
 """
 
 from __future__ import annotations
@@ -12,21 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecframe.runtime import saved
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node of the edges; component is the smallest node id in it."""
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b")
-                  .groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"))
-                   .checkpoint(eager=True))
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+
+def _hook_larger(edges: DataFrame) -> DataFrame:
+    near = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    near = near.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    least = near.groupBy("node").agg(F.min("near").alias("least"))
+    return (near.where("near > node").join(least, "node")
+            .select(F.col("near").alias("high"), F.least("node", "least").alias("low")))
+
+
+def _hook_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = edges.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return least.select("high", F.col("least").alias("low")).unionByName(moved)
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component) for every node of the edges; component is the smallest node id in it.
+
+    Repeated edges count once; rows with a null end are ignored; a node that is
+    only linked to itself forms its own component; no edges give no rows.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    ends = saved(ends.distinct(), "component-edges")
+    links = ends.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    before = None
+    while True:
+        links = saved(_hook_smaller(_hook_larger(links).distinct()).distinct(), "component-links")
+        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
+        if state == before:
+            break
+        before = state
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (nodes.join(links.select(F.col("high").alias("node"), "low"), "node", "left")
+            .select("node", F.coalesce("low", "node").alias("component")))

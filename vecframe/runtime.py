@@ -31,6 +31,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` written once to the shared folder and read from there.
+
+    Cuts the lineage: later steps neither recompute the input nor depend on the
+    executors that computed it.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks before heavy scoring.
 
