@@ -5,11 +5,12 @@ other is shifted by one place for each further coordinate. Coordinates are cut
 into bands; sets that agree on a band meet in a bucket. With 32 bands of 4,
 a pair at similarity 0.75 misses every band with odds of 5 in a million.
 
-Inside a bucket not all pairs are formed. Members are compared with a few
-leaders, links are merged into components, and a bucket is left as soon as it
-lies in one component; otherwise its next members lead. Texts with equal sets
-count as one from the start. So a group of n copies costs n comparisons, while
-every two sets of a bucket end up compared or already connected.
+Inside a bucket not all pairs are formed. Texts with equal sets count as one from
+the start. Then every member is compared with its bucket's hub, the set that shares
+most buckets, and links are merged into components, which settles groups of
+copies. Where a bucket still holds several components, its members meet in blocks of
+bounded size; a task compares a block's whole sets at once and returns only the
+links that join components. So every two sets of a bucket end up compared or connected.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.llm.words import FOLDED, Words, find_words, mix, text_slices
@@ -31,6 +32,8 @@ BANDS, ROWS = 32, 4
 SIMILAR = 75
 #: Agreeing sketch bytes below which a pair is not confirmed; a pair at 75% has fewer with odds under 1e-10.
 MIN_AGREEING = BANDS * ROWS // 2
+#: Members of a bucket in one part; two parts meet in a block.
+BLOCK = 512
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -137,42 +140,141 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   part.column("text").take(pa.array(full))], ["set_id", "text"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, by size, then sketch, then whole text."""
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}"),
                                        F.col("n_shingles").alias(f"n_{side}")), side)
     close = pairs.where(100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b"))
     close = saved(close.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing, "a long, b long"), "close-pairs")
+    texts = saved(_set_texts(docs, sets, close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()), "pair-texts")
     for side in ("a", "b"):
         close = close.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return close.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members of each bucket in blocks: a large bucket is split into parts, and each two parts meet in one block.
+
+    Adds ``block``, which holds at most about twice BLOCK members, and ``side``: members
+    of side 0 are compared with those of side 1, or with each other if all are on side 0.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    placed = members.join(sizes, "bucket").withColumn("part", own)
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    block = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
+    return placed.withColumn("block", block).withColumn("side", (F.col("part") > F.col("other")).cast("int")).drop(
+        "parts", "part", "other")
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one block at a time, from batches sorted by block."""
+    open_rows: list[pa.RecordBatch] = []
+    for batch in batches:
+        block = batch.column("block").to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+        for low, high in zip(edges[:-1], edges[1:]):
+            if open_rows and high > low and open_rows[-1].column("block")[0].as_py() != block[low]:
+                yield pa.concat_batches(open_rows)
+                open_rows = []
+            if high > low:
+                open_rows.append(batch.slice(low, high - low))
+    if open_rows:
+        yield pa.concat_batches(open_rows)
+
+
+def _sides(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    side = block.column("side").to_numpy(zero_copy_only=False)
+    every = np.arange(len(side))
+    return (every[side == 0], every[side == 1]) if side.any() and not side.all() else (every, every)
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members with a partner in another component whose size and sketch are close enough."""
+    for block in _by_block(batches):
+        component, size = (block.column(c).to_numpy(zero_copy_only=False) for c in ("component", "n_shingles"))
+        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(len(block), BANDS * ROWS)
+        wanted = np.zeros(len(block), dtype=bool)
+        left, right = _sides(block)
+        for i in left.tolist():
+            near = right[(component[right] != component[i]) & (100 * np.minimum(size[right], size[i])
+                                                              >= SIMILAR * np.maximum(size[right], size[i]))]
+            near = near[(sketch[near] == sketch[i]).sum(axis=1) >= MIN_AGREEING]
+            wanted[near] = True
+            wanted[i] |= len(near) > 0
+        yield block.select(["bucket", "set_id"]).filter(pa.array(wanted))
+
+
+def _common(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets share."""
+    n = len(bounds) - 1
+    _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(n), np.diff(bounds))
+    shared = count[column] > 1
+    place = np.cumsum(count > 1) - 1
+    row, column = row[shared], place[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((n, n), dtype=np.float32)
+    for first in range(0, int((count > 1).sum()), 4096):
+        low, high = np.searchsorted(column, (first, first + 4096))
+        present = np.zeros((n, 4096), dtype=np.float32)
+        present[row[low:high], column[low:high] - first] = 1
+        common += present @ present.T
+    return common
+
+
+def _links_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Enough confirmed links to join all members of a block that are linked across components."""
+    for block in _by_block(batches):
+        shingles, bounds = _shingles(find_words(block.column("text"), FOLDED))
+        size, common = np.diff(bounds), _common(shingles, bounds)
+        near = 100 * common >= SIMILAR * (size[:, None] + size[None, :] - common)
+        component = block.column("component").to_numpy(zero_copy_only=False)
+        ids = block.column("set_id").to_numpy(zero_copy_only=False)
+        left, right = _sides(block)
+        group, links = component.copy(), []
+        for i in left.tolist():
+            for j in right[near[i, right] & (group[right] != group[i])].tolist():
+                if group[i] != group[j]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        if links:
+            a, b = zip(*links)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(tasks, "block").sortWithinPartitions("block")
+
+
 def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of the sets that are linked with any other."""
     members = sets.select(F.explode("bands").alias("bucket"), "set_id")
-    shared = members.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    live = saved(members.join(shared.select("bucket"), "bucket").withColumn("component", F.col("set_id")), "buckets")
-    texts = saved(_set_texts(docs, sets, live.select("set_id").distinct()), "bucket-texts")
-    links, groups, leading = None, None, 1
-    while True:
-        open_buckets = (live.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low < high").select("bucket"))
-        live = saved(live.join(open_buckets, "bucket"), "open-buckets")
-        if live.isEmpty():
-            return groups
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy("set_id"))
-        leaders = live.withColumn("place", order).where(F.col("place") <= leading)
-        leaders = saved(leaders.select("bucket", F.col("set_id").alias("leader"), F.col("component").alias("led")), "leaders")
-        pairs = (live.join(leaders, "bucket").where("set_id > leader and component <> led")
-                 .select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct())
-        found = saved(_confirmed(pairs, sets, texts), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = saved(connected_components(links, "a", "b"), "groups")
-        live = (live.join(leaders.withColumnRenamed("leader", "set_id"), ["bucket", "set_id"], "left_anti")
-                .select("bucket", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .select("bucket", "set_id", F.coalesce("component", "set_id").alias("component")))
-        leading *= 4
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(shared, "bucket"), "buckets")
+    central = members.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    hubs = members.join(central, "set_id").groupBy("bucket").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("hub"))
+    others = saved(members.join(hubs, "bucket").where("set_id <> hub").select("bucket", "set_id", "hub"), "bucket-members")
+
+    pairs = others.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    links = saved(_confirmed(docs, pairs, sets), "hub-links")
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    others = (others.select("bucket", "set_id").join(groups, "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    unsettled = (others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("n"), F.expr("bit_xor(xxhash64(set_id))").alias("held"))
+                 .where("low < high").dropDuplicates(["held", "n"]).select("bucket"))
+    others = saved(others.join(unsettled, "bucket").join(sets.select("set_id", "n_shingles", "sketch"), "set_id"), "unsettled")
+    close = _in_blocks(_blocks(others)).select("block", "side", "bucket", "set_id", "component", "n_shingles", "sketch")
+    close = saved(close.mapInArrow(_promising, "bucket long, set_id long").distinct(), "close-members")
+    close = close.join(others.select("bucket", "set_id", "component"), ["bucket", "set_id"])
+    texts = _set_texts(docs, sets, close.select("set_id").distinct())
+    close = _in_blocks(_blocks(close).join(texts, "set_id")).select("block", "side", "set_id", "component", "text")
+    more = saved(close.mapInArrow(_links_in_blocks, "a long, b long"), "block-links")
+    return connected_components(links.unionByName(more), "a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -191,13 +293,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
         _describe, "doc_id long, set_id long, n_shingles long, bands array<long>, sketch binary"), "shingle-sets")
     sets = described.where("set_id is not null").dropDuplicates(["set_id"])
     sets = saved(sets, "distinct-sets")
-    groups = _linked_sets(docs, sets)
-    rows = described.select("doc_id", "n_shingles", "set_id")
-    if groups is None:
-        rows = rows.withColumn("component", F.col("set_id"))
-    else:
-        rows = (rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
+    groups = _linked_sets(docs, sets).withColumnRenamed("node", "set_id")
+    rows = (described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     component = F.coalesce("least", "doc_id")
     return (rows.join(least, "component", "left")
