@@ -29,7 +29,7 @@ WIDTH = 35
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 
 _PACKED = "bucket int, docs binary, hashes binary, settled boolean"
-_FOUND = "doc_key long, hashes binary"
+_FOUND = "bucket int, docs binary, hashes binary"
 
 
 def _anchor_positions(words: Words, width: int) -> np.ndarray:
@@ -82,23 +82,26 @@ def _pack(batch: pa.RecordBatch, buckets: int, hashes_of: Callable) -> Iterator[
              pa.array(out["hashes"], pa.binary()), pa.array(out["settled"], pa.bool_())], list(out))
 
 
-def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    edges = np.concatenate([[0], np.flatnonzero(docs[1:] != docs[:-1]) + 1, [len(docs)]])
-    packed = [np.unique(hashes[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(docs[edges[:-1]], pa.int64()), pa.array(packed, pa.binary())],
-                                      ["doc_key", "hashes"])
+def _homeward(docs: np.ndarray, hashes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Found hashes with their documents, packed by the bucket of the document."""
+    bucket = docs % buckets
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    full = np.flatnonzero(edges[1:] > edges[:-1])
+    packs = [order[edges[b]:edges[b + 1]] for b in full]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(full, pa.int32()), pa.array([docs[p].tobytes() for p in packs], pa.binary()),
+         pa.array([hashes[p].tobytes() for p in packs], pa.binary())], ["bucket", "docs", "hashes"])
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From all rows of some buckets: the hashes that occur more than once, by document."""
+def _match(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """From all rows of some buckets: the hashes that occur more than once, on their way to their documents."""
     docs, hashes, known = [], [], []
     for batch in batches:
         for d, h, settled in zip(*(batch.column(c) for c in ("docs", "hashes", "settled"))):
             own = np.frombuffer(h.as_buffer(), dtype=np.uint64)
             if settled.as_py():
-                yield _by_document(np.frombuffer(d.as_buffer(), dtype=np.int64), own)
+                yield from _homeward(np.frombuffer(d.as_buffer(), dtype=np.int64), own, buckets)
             elif d.is_valid:
                 docs.append(np.frombuffer(d.as_buffer(), dtype=np.int64))
                 hashes.append(own)
@@ -114,34 +117,54 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if known:
         repeated |= np.isin(ranked, np.concatenate(known))
     if repeated.any():
-        yield _by_document(docs[order[repeated]], ranked[repeated])
+        yield from _homeward(docs[order[repeated]], ranked[repeated], buckets)
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of some buckets, with all hashes found for it."""
+    docs, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for batch in batches:
+        docs += [np.frombuffer(d.as_buffer(), dtype=np.int64) for d in batch.column("docs")]
+        hashes += [np.frombuffer(h.as_buffer(), dtype=np.uint64) for h in batch.column("hashes")]
+    docs, hashes = np.concatenate(docs), np.concatenate(hashes)
+    order = np.argsort(docs, kind="stable")
+    docs, hashes = docs[order], hashes[order]
+    edges = np.append(np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)), len(docs))
+    for at in range(0, len(edges) - 1, 1000):
+        part = edges[at:at + 1001]
+        packs = [np.unique(hashes[a:b]).tobytes() for a, b in zip(part[:-1], part[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[part[:-1]], pa.int64()), pa.array(packs, pa.binary())],
+                                         ["doc_key", "hashes"])
 
 
 def _repeated(texts: DataFrame, hashes_of: Callable) -> DataFrame:
-    """(doc_key, packs): for each document with any, the hashes that also occur elsewhere."""
+    """(doc_key, hashes): for each document with any, the hashes that also occur elsewhere."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _pack(batch, buckets, hashes_of)
 
-    return (texts.mapInArrow(pack, _PACKED).repartitionById(buckets, F.col("bucket"))
-            .mapInArrow(_match, _FOUND).groupBy("doc_key").agg(F.collect_list("hashes").alias("packs")))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _match(batches, buckets)
+
+    found = texts.mapInArrow(pack, _PACKED).repartitionById(buckets, F.col("bucket")).mapInArrow(match, _FOUND)
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(_by_document, "doc_key long, hashes binary")
 
 
-def _unpacked(packs: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes are in the pack list of their own text."""
+def _is_found(packs: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in the pack of their own text."""
     found = np.zeros(len(hashes), dtype=bool)
     edges = np.searchsorted(texts, np.arange(len(packs) + 1))
     for i, own in enumerate(packs):
         if own.is_valid and edges[i] < edges[i + 1]:
-            known = np.concatenate([np.frombuffer(p.as_buffer(), dtype=np.uint64) for p in own.values])
+            known = np.frombuffer(own.as_buffer(), dtype=np.uint64)
             found[edges[i]:edges[i + 1]] = np.isin(hashes[edges[i]:edges[i + 1]], known)
     return found
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = WIDTH) -> DataFrame:
-    """(doc_key, packs) of the windows of ``width`` words that start at more than one place in the corpus."""
+    """(doc_key, found): the hashes of the windows of ``width`` words that start at more than one place in the corpus."""
     if width < PERIOD:
         raise ValueError(f"a passage has at least {PERIOD} words")
     anchor = width - PERIOD + 1
@@ -158,14 +181,15 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         if not len(starts):
             return np.empty(0, np.uint64), starts
         at = _anchor_positions(words, width)
-        shared = _unpacked(batch.column("packs"), words.text_of(at), words.windows(anchor)[at])
+        known = _is_found(batch.column("found"), words.text_of(at), words.windows(anchor)[at])
         seen = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-        seen[at[shared] + 1] = 1
+        seen[at[known] + 1] = 1
         seen = np.cumsum(seen)
         starts = starts[seen[starts + PERIOD] > seen[starts]]
         return words.windows(width, 1)[starts], words.text_of(starts)
 
-    return _repeated(texts.join(_repeated(texts, anchors), "doc_key"), windows)
+    shared = _repeated(texts, anchors).withColumnRenamed("hashes", "found")
+    return _repeated(texts.join(shared, "doc_key"), windows).withColumnRenamed("hashes", "found")
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -190,13 +214,13 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
                 removed = np.zeros(len(words.hashes) + 1, dtype=np.int64)
                 starts = words.window_starts(width)
                 if len(starts):
-                    hit = starts[_unpacked(part.column("packs"), words.text_of(starts), words.windows(width, 1)[starts])]
+                    hit = starts[_is_found(part.column("found"), words.text_of(starts), words.windows(width, 1)[starts])]
                     np.add.at(removed, hit, 1)
                     np.add.at(removed, hit + width, -1)
                 removed = np.cumsum(removed[:-1]) > 0
                 yield _kept(part.column("doc_id"), words, removed)
 
-    return (rows.join(found, "doc_key", "left").select("doc_id", "text", "packs")
+    return (rows.join(found, "doc_key", "left").select("doc_id", "text", "found")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 

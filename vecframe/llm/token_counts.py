@@ -13,7 +13,8 @@ and neighbouring unknown characters are one token.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from vecframe.llm.words import WordRule, find_words, text_slices
 #: Stands for a space before a word, and counts as one in texts.
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-#: Counted words that a task remembers; then it starts afresh.
+#: Counted words that a Python worker remembers from task to task; then it starts afresh.
 REMEMBERED = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -51,7 +52,7 @@ def ranked_vocabulary(model_file: str) -> list[tuple[str, float]]:
 class PieceCounter:
     """Number of tokens of single words."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]]):
+    def __init__(self, vocabulary: Iterable[tuple[str, float]]):
         import ahocorasick
 
         self.pieces = ahocorasick.Automaton()
@@ -79,6 +80,12 @@ class PieceCounter:
         return tokens[n]
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: tuple[tuple[str, float], ...]) -> tuple[PieceCounter, dict[int, int]]:
+    """The counter and the words it has counted, by hash."""
+    return PieceCounter(vocabulary), {}
+
+
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text",
                  doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, n_tokens) for every document, over its whole text.
@@ -87,10 +94,10 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str
     part words, other white space belongs to them. Null and empty texts have no
     tokens. Each input row gives one row; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PieceCounter(shared.value), {}
+        counter, known = _counter(shared.value)
         lone = counter.count(MARK)
         for batch in batches:
             for low, high in text_slices(batch.column("text")):

@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from vecframe.runtime import run_path
 BLOCK = 256
 #: Share of a block's differences that its packed width must hold.
 PACKED_SHARE = 0.9
-#: Encoded chunks that a task remembers; then it starts afresh.
-REMEMBERED = 600_000
+#: Encoded chunks that a Python worker remembers from task to task; then it starts afresh.
+REMEMBERED = 1_000_000
 
 _SEGMENT = ("shard int, segment int, doc_ids array<long>, doc_ends array<long>, n_tokens long, "
             "minima binary, widths binary, exceptions binary, block_starts binary, payload binary")
@@ -78,6 +79,11 @@ class Encoder:
         return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)
+
+
 def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
     """Blocks of ids: minima, widths, exceptions (block, place, high bits), block starts and packed bits."""
     n_blocks = -(-len(ids) // BLOCK)
@@ -140,7 +146,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, segment = Encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, shard, segment = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             for low, high in text_slices(texts):
