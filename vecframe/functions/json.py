@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """JSON text to a Variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to a Variant; NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value, so text behind it only shows when
+    the value stands inside another: in an array a second value would fail, in
+    an object a comma would.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def kind(v: Column, path: str = "$") -> Column:

@@ -95,6 +95,8 @@ def hamming_knn(items: DataFrame, key: str, field: str, nbytes: int, k: int,
         bc = spark.sparkContext.broadcast({"w": qw, "k": tbl.column("_k").to_numpy()[ok],
                                            "b": tbl.column("_b").combine_chunks().filter(pa.array(ok))})
         parts.append(cand.mapInArrow(_hamming_task(bc, nbytes, w, k), schema))
+    if not parts:
+        parts = [spark.createDataFrame([], schema)]
     local = parts[0]
     for p in parts[1:]:
         local = local.unionByName(p)

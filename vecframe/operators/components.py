@@ -33,12 +33,12 @@ def _hook_smaller(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node of the edges; component is the smallest node id in it.
 
-    Repeated edges count once; rows with a null end are ignored; a node that is
-    only linked to itself forms its own component; no edges give no rows.
+    Repeated edges count once; edges with a null end and links of a node with itself
+    are ignored; no edges give no rows.
     """
-    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b")
     ends = saved(ends.distinct(), "component-edges")
-    links = ends.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    links = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     before = None
     while True:
         links = saved(_hook_smaller(_hook_larger(links).distinct()).distinct(), "component-links")

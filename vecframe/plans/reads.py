@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.operators.splits import exact_rank, key_range_split, ranges_expr, split_id_expr
-from vecframe.runtime import table
+from vecframe.operators.write import read_collection
+from vecframe.runtime import path_exists, table
 from vecframe.sources.scan import collection_scan, key_range_scan, predicate_query, read_options
 
 ARTICLE_KEY = "id"
@@ -23,12 +24,16 @@ VECTOR_READ_FIELDS = "id, reading_time, publication, claps, link, responses, tit
 def configured_read(spark: SparkSession, data_dir: str, options: dict) -> DataFrame:
     """Read a named collection of ``data_dir`` under read options.
 
+    The collection is a folder that ``collection_create`` wrote, read at its
+    newest version, or else a Parquet table of that name.
+
     Options: collection, num_partitions (default 4), predicate (default none),
     fields (default all), key (default ``id``). The rows are laid out as
     num_partitions disjoint key ranges; vectors come back widened to double.
     """
     opts = read_options(options)
-    df = table(spark, data_dir, opts["collection"])
+    written = f"{data_dir.rstrip('/')}/{opts['collection']}"
+    df = read_collection(spark, written) if path_exists(spark, written) else table(spark, data_dir, opts["collection"])
     return collection_scan(df, opts["key"] or ARTICLE_KEY, predicate=opts["predicate"],
                            fields=opts["fields"], num_partitions=opts["num_partitions"], widen=True)
 
@@ -130,8 +135,8 @@ def publication_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_key(c):
-    """A publication name folded for comparison: trimmed, lower-case, inner white space collapsed."""
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    """A publication name folded for comparison: white space collapsed, then trimmed, lower-case."""
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def publication_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from vecframe.streaming import jobs as S
 def article_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state per article from the change log read as a stream."""
     base = run_path(spark, "changelog-stream")
-    stream = S.file_stream(spark, data_dir, "article_changes.parquet")
+    stream = S.file_stream(spark, f"{data_dir}/article_changes.parquet")
     S.changelog_stream(stream, f"{base}/sink", f"{base}/checkpoint")
     return S.changelog_state(spark, f"{base}/sink")
 
@@ -26,7 +26,7 @@ def article_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     returned read back.
     """
     base = run_path(spark, "feed-stream")
-    stream = S.file_stream(spark, data_dir, "article_feed.parquet")
+    stream = S.file_stream(spark, f"{data_dir}/article_feed.parquet")
     S.feed_ingest_stream(stream, f"{base}/sink", f"{base}/checkpoint")
     return collection_create(S.feed_collection(spark, f"{base}/sink"), f"{base}/collection", ARTICLE_FIELDS,
                              replace=True)
@@ -35,6 +35,6 @@ def article_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact L2 top-k answers for search requests arriving as a stream."""
     base = run_path(spark, "knn-stream")
-    stream = S.file_stream(spark, data_dir, "search_requests.parquet")
+    stream = S.file_stream(spark, f"{data_dir}/search_requests.parquet")
     S.knn_answer_stream(stream, table(spark, data_dir, "articles"), f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink").select("request_id", "rank", "id", "score")

@@ -16,10 +16,15 @@ LINE_KEY = ["file_name", "line_no"]
 # Reject reasons, in the order the rules are checked.
 REASONS = ["bad_id", "bad_vector", "too_long", "bad_number"]
 
-_INT = r"^-?[0-9]+$"
+_INT = r"\A-?[0-9]+\z"
 _NUM = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 
+def _is_finite(x: Column) -> Column:
+    """Decimal text, spaces around it allowed, whose nearest float is finite."""
+    return x.rlike(rf"\A *{_NUM} *\z") & (F.abs(F.trim(x).try_cast("float")) < float("inf"))
+
+
 def is_vector_text(c: Column, dim: int) -> Column:
     """'[' then ``dim`` comma-separated finite decimal numbers then ']', spaces optional.
 
@@ -30,7 +35,7 @@ def is_vector_text(c: Column, dim: int) -> Column:
     inner = F.regexp_extract(c, r"^\[(.*)\]$", 1)
     parts = F.split(inner, ",")
     shaped = c.startswith("[") & c.endswith("]") & (F.size(parts) == dim)
-    return F.coalesce(shaped & F.forall(parts, lambda x: x.rlike(rf"^ *{_NUM} *$")), F.lit(False))
+    return F.coalesce(shaped & F.forall(parts, _is_finite), F.lit(False))
 
 
 def _try_long(t: Column) -> Column:

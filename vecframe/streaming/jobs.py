@@ -18,13 +18,10 @@ from vecframe.schema import ARTICLE_COLUMNS, ARTICLE_DIM
 from vecframe.sources import feed as FD
 
 
-def file_stream(spark: SparkSession, folder: str, name: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream over ``folder`` (only files named ``name`` when given)."""
-    probe = spark.read.parquet(f"{folder.rstrip('/')}/{name}" if name else folder)
-    reader = spark.readStream.schema(probe.schema).option("maxFilesPerTrigger", files_per_batch)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    return reader.parquet(folder)
+def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """A Parquet table as a stream: one file, or a folder of part files that can grow."""
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _batch_writer(sink: str):
