@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from vecframe.operators.changes import DELETE, INSERT
 from vecframe.operators.search import knn_join
+from vecframe.runtime import is_folder
 from vecframe.schema import ARTICLE_COLUMNS, ARTICLE_DIM
 from vecframe.sources import feed as FD
 
 
 def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet table as a stream: one file, or a folder of part files that can grow."""
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    # a stream's source must be a folder: watch the one that holds the file, for this name only
+    folder, _, name = path.rpartition("/")
+    return stream.option("pathGlobFilter", name).parquet(folder)
 
 
 def _batch_writer(sink: str):
