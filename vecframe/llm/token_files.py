@@ -32,7 +32,7 @@ BLOCK = 256
 #: Share of a block's differences that its packed width must hold.
 PACKED_SHARE = 0.9
 #: Encoded chunks that a Python worker remembers from task to task; then it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _SEGMENT = ("shard int, segment int, doc_ids array<long>, doc_ends array<long>, n_tokens long, "
             "minima binary, widths binary, exceptions binary, block_starts binary, payload binary")

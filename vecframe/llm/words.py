@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WINDOW_MULTIPLIERS = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
