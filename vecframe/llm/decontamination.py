@@ -117,11 +117,12 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[WindowIndex]:
         yield WindowIndex.build(found, np.array([_NAMELESS if r.item_id is None else r.item_id for r in rows], dtype=np.int64), _corpus_counts(docs, found.hashes))
 
 
-def _hits(batch: pa.RecordBatch, index: WindowIndex) -> Iterator[pa.RecordBatch]:
-    """The batch with the hit windows of this block added to those of earlier ones."""
-    for low, high in text_slices(batch.column("text")):
+def _hits(batch: pa.RecordBatch, index: WindowIndex, place: int) -> Iterator[pa.RecordBatch]:
+    """The batch with the hit windows of this block added to those of earlier ones; texts are field ``place`` of the rows."""
+    texts = pc.struct_field(batch.column("row"), [place])
+    for low, high in text_slices(texts):
         part = batch.slice(low, high - low)
-        words = find_words(part.column("text"), ALNUM)
+        words = find_words(texts.slice(low, high - low), ALNUM)
         start, window = index.find(words)
         text = words.text_of(start)
         order = np.argsort(text, kind="stable")
@@ -144,7 +145,8 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text"))
     items = items.where("text is not null")
     texts = docs.select(F.col(text).alias("text"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
+    place = docs.columns.index(text)
+    rows = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"),
                        F.lit(None).cast("binary").alias("spans"))
     for n, index in enumerate(_blocks(texts, items)):
         if n:
@@ -153,10 +155,10 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _hits(batch, shared.value)
+                yield from _hits(batch, shared.value, place)
 
         rows = rows.mapInArrow(find, rows.schema)
-    return rows.select("row", "n_words", "spans")
+    return rows
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

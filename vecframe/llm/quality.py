@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.llm.words import PLAIN, Words, WordRule, find_words, mix, text_slices
+from vecframe.runtime import saved
 
 #: log2 of the number of weights.
 HASH_BITS = 16
@@ -29,6 +31,8 @@ MAX_LABELLED = 4000
 KEEP_FROM = 0.5
 #: Factor on averages, so that weights of moderate size decide.
 SCALE = 100.0
+#: Tasks that train on the labelled documents; each sends a gradient of all weights in every iteration.
+TRAINING_TASKS = 8
 REPEAT_WINDOW, MIN_WORDS, MAX_REPEATED_PERCENT = 5, 10, 20
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -99,7 +103,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
     vector = F.udf(lambda i, v: SparseVector(1 << HASH_BITS, i, v), VectorUDT())
     rows = (texts.join(F.broadcast(chosen), "doc_id")
             .select("label", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)).alias("fold"), "text")
-            .mapInArrow(_features, "label double, fold long, indices array<int>, values array<double>")
+            .mapInArrow(_features, "label double, fold long, indices array<int>, values array<double>"))
+    rows = (saved(rows, "labelled-features").coalesce(TRAINING_TASKS)
             .select("label", "fold", vector("indices", "values").alias("features")).persist())
     kinds = {(r.held, r.label) for r in rows.select((F.col("fold") == 0).alias("held"), "label").distinct().collect()}
     if len({k for held, k in kinds if not held}) < 2:
@@ -168,19 +173,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     threshold = float(np.log(KEEP_FROM / (1 - KEEP_FROM)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+    place = docs.columns.index(text)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in text_slices(batch.column("text")):
-                part = batch.slice(low, high - low)
-                words, found = _measures(part.column("text"))
+            texts = pc.struct_field(batch.column("row"), [place])
+            for low, high in text_slices(texts):
+                words, found = _measures(texts.slice(low, high - low))
                 failed = ((found["n_words"] < MIN_WORDS)
                           | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"]))
                 kept = ~failed & (_scores(words, *shared.value) >= threshold)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), *[pa.array(found[c], pa.int64()) for c in counts], pa.array(failed), pa.array(kept)],
-                    ["row", *counts, "base_failed", "kept"])
+                    [batch.column("row").slice(low, high - low), *[pa.array(found[c], pa.int64()) for c in counts],
+                     pa.array(failed), pa.array(kept)], ["row", *counts, "base_failed", "kept"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     schema = rows.select("row").schema
     for c in counts:
         schema = schema.add(c, "long")
