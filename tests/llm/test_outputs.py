@@ -38,6 +38,16 @@ def test_blocks_unpack_to_the_same_ids():
             assert (unpack_ids(packed, 600, 1, 3)[:344] == ids[256:600]).all()
 
 
+def test_words_with_accents_and_marks_encode_like_the_tokenizer(tokenizer_dir):
+    file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    words = ["na\u00efve", "Gr\u00f6\u00dfe!!", "l'\u00e9t\u00e9", "it's,", "a\u00d7b", "x\u00f7", "don't.", "(\u010dl\u00e1nek)", "e\u0301,", "\u0395\u03bb.", "C3PO;", "_a_", "\u00ad", "w\u024f#$%"]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(len(words))]
+    assert [i.tolist() for i in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_hold_all_documents_in_order(documents, tokenizer_dir):
     from tokenizers import Tokenizer
     file = f"{tokenizer_dir}/byte_bpe_50k.json"

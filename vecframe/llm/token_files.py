@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,10 @@ _SEGMENT = ("shard int, segment int, doc_ids array<long>, doc_ends array<long>,
             "minima binary, widths binary, exceptions binary, block_starts binary, payload binary")
 #: White space of the tokenizer's split pattern.
 _SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: ASCII white space before a space: there, a text can't be cut at the space.
+_WHITE_PAIRS = ("  ", "\t ", "\n ", "\v ", "\f ", "\r ")
+#: The letters that stand for bytes in byte-level vocabularies: bytes without a visible Latin-1 character count up from 256.
+_BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class Encoder:
@@ -45,7 +50,9 @@ class Encoder:
 
     The byte-level split pattern never joins characters across the start of a run
     of white space, so a text's ids are those of its chunks (white space and the
-    word after it) one after another.
+    word after it) one after another. The pattern keeps a space and the letters
+    after it whole, and then a run of punctuation without apostrophes; Latin words
+    of that form go straight to the merge model, part by part.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -53,6 +60,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.plain = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
         self.known: dict[str, bytes] = {}
         self.chunks = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
         self.irregular = re.compile(r"  |[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|[\t\n\v\f\r] ")
@@ -63,17 +72,33 @@ class Encoder:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
-        new = list(new)
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
+        others = []
+        for chunk in new:
+            plain = self.plain.fullmatch(chunk)
+            if plain:
+                word, marks = plain.groups()
+                self.known[chunk] = self._merged(word) + self._merged(marks) if marks else self._merged(word)
+            else:
+                others.append(chunk)
+        for at in range(0, len(others), 4096):
+            part = others[at:at + 4096]
             for chunk, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(e.ids, dtype=np.uint32).tobytes()
+                self.known[chunk] = array("I", e.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.uint32) for chunks in split]
 
+    def _merged(self, part: str) -> bytes:
+        """Ids of a part that the split pattern keeps whole."""
+        ids = self.known.get(part)
+        if ids is None:
+            alphabet = (part.replace(" ", "\u0120") if part.isascii()
+                        else part.encode().decode("latin-1").translate(_BYTE_LETTERS))
+            ids = self.known[part] = array("I", [t.id for t in self.model.tokenize(alphabet)]).tobytes()
+        return ids
+
     def _split(self, text: str) -> list[str]:
         if "<|" in text:
             return [text]
-        if self.irregular.search(text):
+        if any(pair in text for pair in _WHITE_PAIRS) if text.isascii() else self.irregular.search(text):
             return self.chunks.findall(text)
         first, *rest = text.split(" ")
         return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
