@@ -67,12 +67,15 @@ def unit_rows(mat: np.ndarray) -> np.ndarray:
     return mat / safe[:, None]
 
 
-def pair_scores(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
-    """Exact row-wise scores of two (p, dim) matrices, in double."""
-    out = np.empty(a.shape[0])
+def pair_scores(a: np.ndarray, b: np.ndarray, metric: str, ai: np.ndarray, bi: np.ndarray) -> np.ndarray:
+    """Exact scores, in double, of the pairs (row ``ai[i]`` of ``a``, row ``bi[i]`` of ``b``).
+
+    Vectors are gathered a chunk of pairs at a time.
+    """
+    out = np.empty(len(ai))
     step = max(1, _PAIR_CHUNK // max(a.shape[1], 1))
-    for s in range(0, a.shape[0], step):
-        x, y = a[s:s + step], b[s:s + step]
+    for s in range(0, len(ai), step):
+        x, y = a[ai[s:s + step]], b[bi[s:s + step]]
         if metric == "L2":
             d = x - y
             out[s:s + step] = (d * d).sum(axis=1)
@@ -81,6 +84,12 @@ def pair_scores(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
     return out
 
 
+def may_be_within(a: np.ndarray, b: np.ndarray, max_l2: float) -> np.ndarray:
+    """Mask of the pairs of rows that BLAS screening can't put beyond a squared L2 of ``max_l2``."""
+    norms = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :]
+    return norms - 2.0 * (a @ b.T) <= max_l2 + 1e-9 * norms + 1e-12
+
+
 def _screen(q: np.ndarray, x: np.ndarray, metric: str, qn: np.ndarray, xn: np.ndarray):
     """Approximate cost matrix (lower is better) and a per-row error bound."""
     g = q @ x.T
@@ -116,7 +125,7 @@ def topk_pairs(
     keys = np.arange(nx) if x_keys is None else x_keys
     qn = (q * q).sum(axis=1)
     xn = (x * x).sum(axis=1)
-    block = max(1, (1 << 24) // max(nx, 1))
+    block = max(1, (1 << 22) // max(nx, 1))
     out_q, out_x, out_s = [], [], []
     for s in range(0, nq, block):
         qb = q[s:s + block]
@@ -129,7 +138,7 @@ def topk_pairs(
         qi, xi = np.nonzero(mask)
         if len(qi) == 0:
             continue
-        sc = pair_scores(qb[qi], x[xi], metric)
+        sc = pair_scores(qb, x, metric, qi, xi)
         cost = sc if metric == "L2" else -sc
         order = np.lexsort((keys[xi], cost, qi))
         qi, xi, sc = qi[order], xi[order], sc[order]

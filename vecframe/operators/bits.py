@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecframe.functions import kernels as K
-from vecframe.operators.search import query_batches
-from vecframe.runtime import ensure_parallel
+from vecframe.operators.grid import in_blocks
+
+# Items on each side of a block of comparisons.
+_BLOCK_ITEMS = 1 << 14
 
 
 def words32(c: Column, nbytes: int) -> Column:
@@ -77,70 +79,47 @@ def hamming_pairs(items: DataFrame, key: str, field: str, nbytes: int, max_dista
                          tanimoto(F.col("l_w"), F.col("r_w")).alias("tanimoto"))
 
 
-def hamming_knn(items: DataFrame, key: str, field: str, nbytes: int, k: int,
-                broadcast_bytes: int = 64 << 20) -> DataFrame:
+def hamming_knn(items: DataFrame, key: str, field: str, nbytes: int, k: int) -> DataFrame:
     """For every item the ``k`` nearest other items by Hamming distance.
 
-    Ties break on the neighbour's key, then its bytes (unsigned). The query
-    side is shipped to tasks in bounded batches; each task keeps only its
-    local best k per query before the final window.
+    Ties break on the neighbour's key, then its bytes (unsigned). Items meet in
+    blocks of bounded size, and each block keeps its own best k per item
+    before the final window.
     """
-    spark = items.sparkSession
-    w = nbytes // 8
-    cand = ensure_parallel(items.select(F.col(key).cast("long").alias("_k"), F.col(field).alias("_b")))
-    schema = "q_k long, q_b binary, n_k long, n_b binary, hamming int"
-    parts = []
-    for tbl in query_batches(cand, "_k", nbytes + 16, broadcast_bytes):
-        qw, ok = K.binary_to_words(tbl.column("_b"), nbytes)
-        bc = spark.sparkContext.broadcast({"w": qw, "k": tbl.column("_k").to_numpy()[ok],
-                                           "b": tbl.column("_b").combine_chunks().filter(pa.array(ok))})
-        parts.append(cand.mapInArrow(_hamming_task(bc, nbytes, w, k), schema))
-    if not parts:
-        parts = [spark.createDataFrame([], schema)]
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
+    queries = items.select(F.col(key).cast("long").alias("q_k"), F.col(field).alias("q_b"))
+    others = items.select(F.col(key).cast("long").alias("n_k"), F.col(field).alias("n_b"))
+    local = (in_blocks(queries, others, ["q_k", "q_b"], ["n_k", "n_b"], _BLOCK_ITEMS, _BLOCK_ITEMS)
+             .applyInArrow(_nearest_in_block(nbytes, k), "q_k long, q_b binary, n_k long, n_b binary, hamming int"))
     win = Window.partitionBy("q_k", "q_b").orderBy("hamming", "n_k", "n_b")
     ranked = local.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k)
     return ranked.select(F.col("q_k").alias(key), F.col("q_b").alias(field), "rank",
                          F.col("n_k").alias("neighbor_id"), F.col("n_b").alias(f"neighbor_{field}"), "hamming")
 
 
-def _hamming_task(bc, nbytes: int, w: int, k: int):
-    def run(batches):
-        p = bc.value
-        qw, qk, qb = p["w"], p["k"], p["b"]
-        acc = []
-        for rb in batches:
-            xw, ok = K.binary_to_words(rb.column("_b"), nbytes)
-            xk = rb.column("_k").to_numpy(zero_copy_only=False)[ok]
-            xb = rb.column("_b").filter(pa.array(ok))
-            if len(xk) == 0:
-                continue
-            step = max(1, (1 << 22) // max(len(xk) * w, 1))
-            for s in range(0, len(qk), step):
-                d = np.zeros((min(step, len(qk) - s), len(xk)), dtype=np.int64)
-                for j in range(w):
-                    d += np.bitwise_count(qw[s:s + step, j][:, None] ^ xw[None, :, j])
-                same = (qk[s:s + step, None] == xk[None, :]) & np.all(
-                    qw[s:s + step, None, :] == xw[None, :, :], axis=2)
-                d = np.where(same, np.iinfo(np.int64).max, d)
-                kk = min(k, len(xk))
-                kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-                qi, xi = np.nonzero((d <= kth[:, None]) & ~same)
-                if len(qi) == 0:
-                    continue
-                keys = [xw[xi, j] for j in reversed(range(w))] + [xk[xi], d[qi, xi], qi]
-                order = np.lexsort(keys)
-                qi, xi = qi[order], xi[order]
-                pos = np.arange(len(qi)) - np.searchsorted(qi, qi, side="left")
-                sel = pos < k
-                qi, xi = qi[sel], xi[sel]
-                acc.append((qi + s, xi, d[qi, xi], xk, xb))
-        for qi, xi, dist, xk, xb in acc:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(qk[qi], pa.int64()), qb.take(pa.array(qi)),
-                 pa.array(xk[xi], pa.int64()), xb.take(pa.array(xi)),
-                 pa.array(dist.astype(np.int32), pa.int32())],
-                names=["q_k", "q_b", "n_k", "n_b", "hamming"])
+def _nearest_in_block(nbytes: int, k: int):
+    """The best k items of one block for each of its queries."""
+    def run(q: pa.Table, c: pa.Table) -> pa.Table:
+        qw, _ = K.binary_to_words(q["q_b"], nbytes)
+        cw, _ = K.binary_to_words(c["n_b"], nbytes)
+        qk, ck = q["q_k"].to_numpy(), c["n_k"].to_numpy()
+        rows, neighbours, distances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        step = max(1, (1 << 20) // max(len(ck), 1))
+        for s in range(0, len(qk) if len(ck) else 0, step):
+            d = np.zeros((len(qk[s:s + step]), len(ck)), dtype=np.int64)
+            for a, b in zip(qw[s:s + step].T, cw.T):
+                d += np.bitwise_count(a[:, None] ^ b[None, :])
+            # equal key and equal bytes: the item itself
+            other = (d > 0) | (qk[s:s + step, None] != ck[None, :])
+            d[~other] = 8 * nbytes + 1
+            kth = np.partition(d, min(k, len(ck)) - 1, axis=1)[:, min(k, len(ck)) - 1]
+            qi, ci = np.nonzero((d <= kth[:, None]) & other)
+            order = np.lexsort([*cw[ci].T[::-1], ck[ci], d[qi, ci], qi])
+            qi, ci = qi[order], ci[order]
+            best = np.arange(len(qi)) - np.searchsorted(qi, qi, side="left") < k
+            rows.append(qi[best] + s)
+            neighbours.append(ci[best])
+            distances.append(d[qi[best], ci[best]])
+        qi, ci = pa.array(np.concatenate(rows)), pa.array(np.concatenate(neighbours))
+        return pa.table({"q_k": q["q_k"].take(qi), "q_b": q["q_b"].take(qi), "n_k": c["n_k"].take(ci),
+                         "n_b": c["n_b"].take(ci), "hamming": pa.array(np.concatenate(distances), pa.int32())})
     return run

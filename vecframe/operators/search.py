@@ -1,28 +1,26 @@
 """Exact nearest-neighbour search and pairwise distances over float vectors.
 
-Plan shape: the query side is checked for size and shipped to every task in
-batches of bounded bytes; each task scores its slice of the candidate table
-with BLAS, keeps only its own best k per query, and a window over
-(query, score, key) picks the global top k. Only k rows per query and task
-cross the shuffle, whatever the size of the candidate table.
+Plan shape: queries and candidates meet in blocks of bounded size (see
+``grid``); each block scores its pairs with BLAS and keeps its own best k per
+query, and a window over (query, score, key) picks the global top k. Keys may
+be integers or strings.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, IntegralType, StructField, StructType
 
 from vecframe.functions import kernels as K
-from vecframe.runtime import ensure_parallel
+from vecframe.operators.grid import in_blocks, rows_per_block
 
 METRICS = ("L2", "IP", "COSINE")
-# Bytes of query vectors (as float64) shipped to tasks in one pass.
-DEFAULT_BROADCAST_BYTES = 256 << 20
+# Rows on each side of a block whose pairs may all be returned.
+_PAIR_ROWS = 1024
 # The window keeps a per-partition limit below Spark's WindowGroupLimit threshold.
 _WINDOW_LIMIT_MAX = 1000
 
@@ -34,30 +32,16 @@ def check_metric(metric: str) -> str:
     return m
 
 
-def query_batches(queries: DataFrame, key: str, row_bytes: int, budget: int) -> Iterator[pa.Table]:
-    """Collect the query side in batches whose vectors fit in ``budget`` bytes.
-
-    The count is taken first, so the size shipped to the tasks is known before
-    anything is collected. Batches are hash slices of the key.
-    """
-    n = queries.count()
-    if n == 0:
-        return
-    nb = max(1, math.ceil(n * row_bytes / budget))
-    if nb == 1:
-        yield queries.toArrow()
-        return
-    for b in range(nb):
-        yield queries.where(F.pmod(F.xxhash64(F.col(key)), F.lit(nb)) == b).toArrow()
+def _key(df: DataFrame, name: str) -> Column:
+    """A key column; integers of any width as long, so that both sides compare."""
+    return F.col(name).cast("long") if isinstance(df.schema[name].dataType, IntegralType) else F.col(name)
 
 
-def _codes(values: pa.Array, groups: pa.Array) -> np.ndarray:
-    """Position of each value in the sorted distinct ``groups``; -1 when absent or NULL."""
-    import pyarrow.compute as pc
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
-    idx = pc.index_in(values.cast(groups.type), value_set=groups)
-    return idx.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+def _codes(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the values of two columns that compare as the values do."""
+    both = pa.chunked_array(a.chunks + b.chunks, type=a.type)
+    codes = pc.rank(both, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)
+    return codes[:len(a)], codes[len(a):]
 
 
 def knn_join(
@@ -73,7 +57,6 @@ def knn_join(
     metric: str = "L2",
     group: tuple[str, str] | None = None,
     exclude_self: bool = False,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     result_key: str | None = None,
 ) -> DataFrame:
     """Exact top-k candidates for every query row.
@@ -92,52 +75,26 @@ def knn_join(
     out_key = result_key or key
     if dim < 1:
         raise ValueError("dim must be positive")
-    spark = candidates.sparkSession
     kcol = F.col(k).cast("int") if isinstance(k, str) else F.lit(int(k))
-    qcols = [F.col(query_key).cast("long").alias("qid"), kcol.alias("k"),
-             F.col(query_field).alias("qvec")]
+    qcols = [_key(queries, query_key).alias("qid"), kcol.alias("k"), F.col(query_field).alias("qvec")]
+    ccols = [_key(candidates, key).alias("cid"), F.col(field).alias("cvec")]
     if group:
         qcols.append(F.col(group[1]).alias("qgroup"))
-    q = (queries.where(F.size(query_field) == dim)
-         .select(*qcols).where(F.col("k") > 0))
+        ccols.append(F.col(group[0]).alias("cgroup"))
+    q = queries.where(F.size(query_field) == dim).select(*qcols).where(F.col("k") > 0)
     if group:
         q = q.where(F.col("qgroup").isNotNull())
-    # the query side is counted, collected and (with groups) joined: compute it once
+    # the query side is counted and joined: compute it once
     q = q.checkpoint(eager=True)
-    ccols = [F.col(key).cast("long").alias("cid"), F.col(field).alias("cvec")]
-    if group:
-        ccols.append(F.col(group[0]).alias("cgroup"))
-    cand = candidates.select(*ccols).where(F.size("cvec") == dim)
+    cand = candidates.select(*ccols)
     if group:
-        # semi-join on the set of query groups prunes candidates early; adaptive
-        # execution broadcasts it only when its measured size allows
+        # only candidates of a group that is asked for are moved
         cand = cand.join(q.select(F.col("qgroup").alias("cgroup")).distinct(), "cgroup", "left_semi")
-    cand = ensure_parallel(cand)
-
-    out_schema = "qid long, cid long, score double, k int"
-    parts = []
-    for tbl in query_batches(q, "qid", dim * 8 + 64, broadcast_bytes):
-        qmat, ok = K.list_to_matrix(tbl.column("qvec"), dim)
-        if metric == "COSINE":
-            qmat = K.unit_rows(qmat)
-        payload = {
-            "q": qmat,
-            "qid": tbl.column("qid").to_numpy()[ok],
-            "k": tbl.column("k").to_numpy()[ok].astype(np.int64),
-        }
-        if group:
-            qgroups = tbl.column("qgroup").combine_chunks().filter(pa.array(ok))
-            distinct = pa.array(sorted(set(qgroups.to_pylist())), qgroups.type)
-            payload["qgroup"] = _codes(qgroups, distinct)
-            payload["groups"] = distinct
-        bc = spark.sparkContext.broadcast(payload)
-        parts.append(cand.mapInArrow(_knn_task(bc, dim, metric, bool(group), exclude_self), out_schema))
-    if not parts:
-        return spark.createDataFrame([], "qid long, rank int, cid long, score double").select(
-            F.col("qid").alias(query_key), "rank", F.col("cid").alias(out_key), "score")
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
+    rows = rows_per_block(dim * 8)
+    blocks = in_blocks(q, cand, ["qid"], ["cid"], rows, rows, match=("qgroup", "cgroup") if group else None)
+    schema = StructType([StructField("qid", q.schema["qid"].dataType), StructField("cid", cand.schema["cid"].dataType),
+                         StructField("score", DoubleType()), StructField("k", IntegerType())])
+    local = blocks.applyInArrow(_nearest_in_block(dim, metric, bool(group), exclude_self), schema)
     return _rank_topk(local, metric, k).select(
         F.col("qid").alias(query_key), "rank", F.col("cid").alias(out_key), "score")
 
@@ -151,55 +108,35 @@ def _rank_topk(local: DataFrame, metric: str, k) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("k")).drop("k")
 
 
-def _knn_task(bc, dim: int, metric: str, grouped: bool, exclude_self: bool):
-    cosine = metric == "COSINE"
-    metric = "IP" if cosine else metric
-
-    def run(batches):
-        p = bc.value
-        qmat, qid, ks = p["q"], p["qid"], p["k"]
-        kmax = int(ks.max()) if len(ks) else 0
-        acc_q, acc_key, acc_s = [], [], []
-        held = 0
-        for rb in batches:
-            x, ok = K.list_to_matrix(rb.column("cvec"), dim)
-            if x.shape[0] == 0:
-                continue
-            if cosine:
-                x = K.unit_rows(x)
-            keys = rb.column("cid").to_numpy(zero_copy_only=False)[ok]
-            masks = []
+def _nearest_in_block(dim: int, metric: str, grouped: bool, exclude_self: bool):
+    """The best k candidates of one block for each of its queries."""
+    def run(q: pa.Table, c: pa.Table) -> pa.Table:
+        qmat, ok = K.list_to_matrix(q["qvec"], dim)
+        q = q.drop_columns("qvec").filter(pa.array(ok))
+        cmat, ok = K.list_to_matrix(c["cvec"], dim)
+        c = c.drop_columns("cvec").filter(pa.array(ok))
+        if metric == "COSINE":
+            qmat, cmat = K.unit_rows(qmat), K.unit_rows(cmat)
+        # query and candidate keys need a common type only where they are compared
+        qkey, ckey = _codes(q["qid"] if exclude_self else c["cid"].slice(0, 0), c["cid"])
+        qgroup, cgroup = _codes(q["qgroup"], c["cgroup"]) if grouped else (None, None)
+
+        def allowed(start: int, shape: tuple[int, int]) -> np.ndarray:
+            part = slice(start, start + shape[0])
+            mask = np.ones(shape, dtype=bool)
             if grouped:
-                cg = _codes(rb.column("cgroup"), p["groups"])[ok]
-                masks.append(lambda s, shape, cg=cg: p["qgroup"][s:s + shape[0], None] == cg[None, :])
+                mask &= qgroup[part, None] == cgroup[None, :]
             if exclude_self:
-                masks.append(lambda s, shape, keys=keys: qid[s:s + shape[0], None] != keys[None, :])
-            allowed = None
-            if masks:
-                def allowed(s, shape, masks=masks):
-                    m = masks[0](s, shape)
-                    for extra in masks[1:]:
-                        m = m & extra(s, shape)
-                    return m
-            qi, xi, sc = K.topk_pairs(qmat, x, kmax, metric, allowed=allowed, x_keys=keys)
-            acc_q.append(qi)
-            acc_key.append(keys[xi])
-            acc_s.append(sc)
-            held += len(qi)
-            if held > 4 * kmax * len(qid) + 65536:
-                m = K.merge_topk(np.concatenate(acc_q), np.concatenate(acc_key), np.concatenate(acc_s), kmax, metric)
-                acc_q, acc_key, acc_s = [m[0]], [m[1]], [m[2]]
-                held = len(m[0])
-        if not acc_q:
-            return
-        qi, keys, sc = K.merge_topk(np.concatenate(acc_q), np.concatenate(acc_key), np.concatenate(acc_s), kmax, metric)
-        first = np.searchsorted(qi, qi, side="left")
-        keep = (np.arange(len(qi)) - first) < ks[qi]
-        qi, keys, sc = qi[keep], keys[keep], sc[keep]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(qid[qi], pa.int64()), pa.array(keys, pa.int64()), pa.array(sc, pa.float64()),
-             pa.array(ks[qi].astype(np.int32), pa.int32())],
-            names=["qid", "cid", "score", "k"])
+                mask &= qkey[part, None] != ckey[None, :]
+            return mask
+
+        ks = q["k"].to_numpy().astype(np.int64)
+        qi, ci, score = K.topk_pairs(qmat, cmat, int(ks.max(initial=0)), "L2" if metric == "L2" else "IP",
+                                     allowed=allowed if grouped or exclude_self else None, x_keys=ckey)
+        keep = np.arange(len(qi)) - np.searchsorted(qi, qi, side="left") < ks[qi]
+        qi, ci = qi[keep], ci[keep]
+        return pa.table({"qid": q["qid"].take(pa.array(qi)), "cid": c["cid"].take(pa.array(ci)),
+                         "score": pa.array(score[keep], pa.float64()), "k": pa.array(ks[qi], pa.int32())})
     return run
 
 
@@ -245,7 +182,6 @@ def pair_join(
     dim: int,
     max_l2: float | None = None,
     ordered: bool = True,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Squared L2 and inner product for pairs of rows of two tables.
 
@@ -254,55 +190,36 @@ def pair_join(
     pairs within that squared distance are returned; BLAS screening finds them
     and every reported value is recomputed exactly.
     """
-    spark = left.sparkSession
-    lq = left.where(F.size(field) == dim).select(F.col(left_key).cast("long").alias("lid"), F.col(field).alias("lvec"))
-    rc = ensure_parallel(right.where(F.size(field) == dim).select(
-        F.col(right_key).cast("long").alias("rid"), F.col(field).alias("rvec")))
-    parts = []
-    for tbl in query_batches(lq, "lid", dim * 8 + 16, broadcast_bytes):
-        lmat, ok = K.list_to_matrix(tbl.column("lvec"), dim)
-        bc = spark.sparkContext.broadcast({"m": lmat, "id": tbl.column("lid").to_numpy()[ok]})
-        parts.append(rc.mapInArrow(_pair_task(bc, dim, max_l2, ordered),
-                                   "left_id long, right_id long, l2 double, ip double"))
-    if not parts:
-        return spark.createDataFrame([], "left_id long, right_id long, l2 double, ip double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _pair_task(bc, dim: int, max_l2: float | None, ordered: bool):
-    def run(batches):
-        p = bc.value
-        lm, lid = p["m"], p["id"]
-        ln = (lm * lm).sum(axis=1)
-        for rb in batches:
-            x, ok = K.list_to_matrix(rb.column("rvec"), dim)
-            if x.shape[0] == 0 or lm.shape[0] == 0:
-                continue
-            rid = rb.column("rid").to_numpy(zero_copy_only=False)[ok]
-            xn = (x * x).sum(axis=1)
-            block = max(1, (1 << 22) // max(x.shape[0], 1))
-            for s in range(0, lm.shape[0], block):
-                lb = lm[s:s + block]
-                mask = np.ones((lb.shape[0], x.shape[0]), dtype=bool)
-                if ordered:
-                    mask &= lid[s:s + block, None] < rid[None, :]
-                if max_l2 is not None:
-                    approx = ln[s:s + block, None] + xn[None, :] - 2.0 * (lb @ x.T)
-                    slack = 1e-9 * (ln[s:s + block, None] + xn[None, :]) + 1e-12
-                    mask &= approx <= max_l2 + slack
-                li, ri = np.nonzero(mask)
-                if len(li) == 0:
-                    continue
-                l2 = K.pair_scores(lb[li], x[ri], "L2")
-                ip = K.pair_scores(lb[li], x[ri], "IP")
-                keep = np.ones(len(li), dtype=bool) if max_l2 is None else l2 <= max_l2
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lid[s:s + block][li[keep]], pa.int64()), pa.array(rid[ri[keep]], pa.int64()),
-                     pa.array(l2[keep], pa.float64()), pa.array(ip[keep], pa.float64())],
-                    names=["left_id", "right_id", "l2", "ip"])
+    lv = left.select(_key(left, left_key).alias("lid"), F.col(field).alias("lvec"))
+    rv = right.select(_key(right, right_key).alias("rid"), F.col(field).alias("rvec"))
+    schema = StructType([StructField("left_id", lv.schema["lid"].dataType),
+                         StructField("right_id", rv.schema["rid"].dataType),
+                         StructField("l2", DoubleType()), StructField("ip", DoubleType())])
+    return (in_blocks(lv, rv, ["lid"], ["rid"], _PAIR_ROWS, _PAIR_ROWS)
+            .applyInArrow(_pairs_in_block(dim, max_l2, ordered), schema))
+
+
+def _pairs_in_block(dim: int, max_l2: float | None, ordered: bool):
+    """Scores of the pairs of one block."""
+    def run(lt: pa.Table, rt: pa.Table) -> pa.Table:
+        a, ok = K.list_to_matrix(lt["lvec"], dim)
+        lid = lt["lid"].filter(pa.array(ok))
+        b, ok = K.list_to_matrix(rt["rvec"], dim)
+        rid = rt["rid"].filter(pa.array(ok))
+        mask = np.ones((len(a), len(b)), dtype=bool)
+        if ordered:
+            lkey, rkey = _codes(lid, rid)
+            mask &= lkey[:, None] < rkey[None, :]
+        if max_l2 is not None:
+            mask &= K.may_be_within(a, b, max_l2)
+        li, ri = np.nonzero(mask)
+        l2 = K.pair_scores(a, b, "L2", li, ri)
+        if max_l2 is not None:
+            near = l2 <= max_l2
+            li, ri, l2 = li[near], ri[near], l2[near]
+        return pa.table({"left_id": lid.take(pa.array(li)), "right_id": rid.take(pa.array(ri)),
+                         "l2": pa.array(l2, pa.float64()),
+                         "ip": pa.array(K.pair_scores(a, b, "IP", li, ri), pa.float64())})
     return run
 
 
