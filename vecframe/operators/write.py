@@ -103,19 +103,18 @@ def bucket_of(c: Column, n: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
 
 
-def partition_by_key(df: DataFrame, path: str, field: str, n: int, spread: int = 4) -> DataFrame:
+def partition_by_key(df: DataFrame, path: str, field: str, n: int) -> DataFrame:
     """Write rows into ``n`` hash-bucket folders of ``field`` and return them read back.
 
-    Rows are shuffled on (bucket, salt) before the write so that a bucket
-    holding a large share of the rows is written by ``spread`` tasks rather
-    than one, while each task writes few files.
+    Rows are gathered by bucket before the write. Adaptive execution sizes the
+    tasks by the data: small buckets share one, and a bucket that holds a large
+    share of the rows is written by many.
     """
     if n < 1:
         raise ValueError("the number of buckets must be at least 1")
     refuse_self_overwrite(df, path)
     tagged = df.withColumn(BUCKET_COL, bucket_of(F.col(field), n))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns[:1]]), F.lit(spread))
-    (tagged.repartition(n * spread, F.col(BUCKET_COL), salt)
+    (tagged.hint("rebalance", F.col(BUCKET_COL))
      .write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(path))
     return df.sparkSession.read.parquet(path)
 

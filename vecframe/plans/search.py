@@ -102,9 +102,8 @@ def request_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_articles_exact(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every article, its k nearest other articles by exact squared L2.
 
-    Every pair is scored: the articles are shipped to the tasks as queries in
-    batches of bounded size, one pass over the collection per batch. The
-    scalable form of this job is ``related_articles_ivf``.
+    Every pair is scored, in blocks of bounded size. The scalable form of this
+    job is ``related_articles_ivf``.
     """
     arts = table(spark, data_dir, "articles")
     hits = knn_join(arts, arts, key="id", field="title_vector", query_key="id",
@@ -116,8 +115,7 @@ def related_articles_exact(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def near_duplicate_articles(spark: SparkSession, data_dir: str, max_l2: float = NEAR_DUPLICATE_L2) -> DataFrame:
     """Pairs of articles (id_a < id_b) within a small squared L2 distance; zero vectors left out.
 
-    Exact range join pruned by cells and the triangle inequality, scoring
-    every pair instead when the cells cannot separate the vectors.
+    Exact range join pruned by cells and the triangle inequality.
     """
     arts = table(spark, data_dir, "articles").where(F.exists("title_vector", lambda x: x != 0))
     pairs = range_pairs(arts, "id", "title_vector", ARTICLE_DIM, max_l2)
