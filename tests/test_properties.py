@@ -151,3 +151,13 @@ def test_replacing_a_collection_keeps_the_old_version(spark):
     assert sorted(r.id for r in read_collection(spark, path).collect()) == [2, 3]
     versions = [d for d in os.listdir(path) if d.startswith("v-")]
     assert len(versions) == 2
+
+
+def test_upsert_reads_its_updates_once(spark, sf001):
+    articles = spark.read.parquet(f"{sf001}/articles.parquet").select("id", "claps")
+    feed = spark.read.parquet(f"{sf001}/article_changes.parquet")
+    updates = feed.groupBy(F.col("article_id").alias("id")).agg(F.max("ts").cast("string").alias("claps"))
+    merged = upsert(articles.withColumn("claps", F.col("claps").cast("string")), updates, "id")
+    # the merge itself reads the kept updates, not the feed they come from
+    assert not any("article_changes" in f for f in merged.inputFiles())
+    assert merged.count() == articles.select("id").union(updates.select("id")).distinct().count()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.operators.splits import exact_rank
+from vecframe.runtime import saved
 from vecframe.schema import INT_RANGES, FLOAT_VECTOR, BINARY_VECTOR, FLOAT16_VECTOR, VARCHAR, Field
 
 
@@ -27,11 +28,12 @@ def upsert(base: DataFrame, updates: DataFrame, key: str, order_by: list[str] |
     Several updates of one key need ``order_by`` (the greatest wins); without
     it the updates must already hold one row per key. Base rows of updated
     keys are removed whole by an anti-join, so applying the same updates twice
-    gives the same result.
+    gives the same result. The updates are computed once and kept in the shared
+    folder, as both the anti-join and the result read them.
     """
     if order_by:
         updates = latest_by_key(updates, key, order_by).select(*updates.columns)
-    upd = updates.select(*base.columns)
+    upd = saved(updates.select(*base.columns), "updates")
     kept = base.join(upd.select(key), key, "left_anti")
     return kept.unionByName(upd)
 
@@ -72,8 +74,10 @@ def auto_id(df: DataFrame, order_by: list[str], id_col: str = "auto_id", start:
     """Dense 64-bit ids ``start`` .. ``start + m - 1`` in ``order_by`` order.
 
     Repeatable across runs and input partitionings when ``order_by`` is unique.
+    The rows are computed once and kept in the shared folder, as ranking reads
+    them several times.
     """
-    ranked, _ = exact_rank(df, order_by, "_pos")
+    ranked, _ = exact_rank(saved(df, "rows-to-number"), order_by, "_pos")
     return ranked.withColumn(id_col, (F.col("_pos") + F.lit(start)).cast("long")).drop("_pos")
 
 
