@@ -69,6 +69,17 @@ def test_dropping_near_duplicates_keeps_one_of_each_group_and_all_columns(docume
     assert sorted(r.doc_id for r in kept.collect()) == [d for d, (*_, k) in _true_groups(texts).items() if k]
 
 
+def test_unlinked_texts_stay_whatever_their_id(spark):
+    red, blue, green = ("".join(f"{c}{i} " for i in range(40)) for c in ("red", "blue", "green"))
+    rows = [(None, red), (None, blue), (None, blue + "end"), (None, ""), (None, ""), (None, None), (3, green), (7, green + "end"),
+            (7, "a clean text under a repeated id"), (7, "another clean text under the same id"), (8, "twice the same row here"),
+            (8, "twice the same row here"), (None, green)]
+    kept = [tuple(r) for r in drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum(r in kept for r in rows[1:3]) == 1
+    assert sorted(r for r in kept if r not in rows[1:3] and r[0]) == [rows[6], *sorted(rows[8:11])]
+    assert sorted(str(r) for r in kept if r not in rows[1:3] and not r[0]) == sorted(str(r) for r in [rows[0], *rows[3:6]])
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents(["x"]).limit(0)
     assert remove_repeated_passages(none).count() == 0

@@ -94,8 +94,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches = np.full(len(part), None, dtype=object)
             sketches[full] = [row.tobytes() for row in sketch]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(set_id, mask=sizes == 0), pa.array(sizes, pa.int64()), bands,
-                 pa.array(sketches, pa.binary())], ["doc_id", "set_id", "n_shingles", "bands", "sketch"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(set_id, mask=sizes == 0), pa.array(sizes, pa.int64()),
+                 bands, pa.array(sketches, pa.binary())], ["doc_id", "text_key", "set_id", "n_shingles", "bands", "sketch"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +122,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _set_texts(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """(set_id, text) for each wanted set, from one of the documents that have it."""
-    keys = sets.join(wanted, "set_id", "left_semi").select(F.coalesce("doc_id", F.lit(0)).alias("doc_key")).distinct()
-    texts = docs.withColumn("doc_key", F.coalesce("doc_id", F.lit(0))).join(keys, "doc_key", "left_semi").select("text")
+    keys = sets.join(wanted, "set_id", "left_semi").select("text_key")
+    texts = docs.join(keys, "text_key", "left_semi").select("text")
     return texts.mapInArrow(_named, "set_id long, text string").dropDuplicates(["set_id"])
 
 
@@ -277,6 +277,17 @@ def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(more), "a", "b")
 
 
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component) for each row of (doc_id, text, text_key); blank texts have no component."""
+    described = saved(docs.mapInArrow(
+        _describe, "doc_id long, text_key long, set_id long, n_shingles long, bands array<long>, sketch binary"), "shingle-sets")
+    sets = described.where("set_id is not null").dropDuplicates(["set_id"])
+    sets = saved(sets, "distinct-sets")
+    groups = _linked_sets(docs, sets).withColumnRenamed("node", "set_id")
+    return (described.select("doc_id", "text_key", "n_shingles", "set_id").join(groups, "set_id", "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): the group of near-duplicates that each document belongs to.
 
@@ -288,14 +299,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     linked with nothing and are kept. Repeated rows are copies of each other; a null
     id never leads a group that has another id. Each input row gives one row.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = saved(docs.mapInArrow(
-        _describe, "doc_id long, set_id long, n_shingles long, bands array<long>, sketch binary"), "shingle-sets")
-    sets = described.where("set_id is not null").dropDuplicates(["set_id"])
-    sets = saved(sets, "distinct-sets")
-    groups = _linked_sets(docs, sets).withColumnRenamed("node", "set_id")
-    rows = (described.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")))
+    rows = _grouped_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                                     F.xxhash64(text).alias("text_key")))
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     component = F.coalesce("least", "doc_id")
     return (rows.join(least, "component", "left")
@@ -303,8 +308,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents with one of each group of near-duplicates, all columns kept; of rows with the same id one stays."""
-    kept = near_duplicate_groups(docs, text, doc_id).where("kept").select(F.col("doc_id").alias("key")).distinct()
-    rows = docs.select(F.col(doc_id).cast("long").alias("key"), F.struct("*").alias("row"))
-    return (rows.join(kept.withColumnRenamed("key", "kept_key"), F.expr("key <=> kept_key"), "left_semi")
-            .dropDuplicates(["key"]).select("row.*"))
+    """The documents with one row of each group of near-duplicates, all columns kept.
+
+    The row with the smallest id stays, one without an id only where no other has
+    one. Texts that are linked with nothing stay whatever their id, null and
+    repeated ids included, and so does every row with a null, empty or blank text.
+    """
+    keys = (F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"))
+    grouped = _grouped_rows(docs.select(keys[0], F.col(text).alias("text"), keys[1])).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    kept = grouped.groupBy("component").agg(first).select(F.col("first.doc_id").alias("kept_id"),
+                                                          F.col("first.text_key").alias("kept_key"))
+    blank = ~F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.select(*keys, blank.alias("blank"), F.struct("*").alias("row"))
+    one_each = (rows.where("not blank").join(kept, F.expr("text_key = kept_key and doc_id <=> kept_id"), "left_semi")
+                .dropDuplicates(["doc_id", "text_key"]))
+    return one_each.unionByName(rows.where("blank")).select("row.*")
