@@ -1,11 +1,12 @@
 """Quality, benchmark, URL and licence decisions on small made-up rows."""
 
 import random
+from importlib import resources
 
 from pyspark.sql import functions as F
 
 from vecframe.llm.decontamination import contaminated_documents, drop_contaminated
-from vecframe.llm.license_scan import scan_licenses
+from vecframe.llm.license_scan import NOTICES, known_texts, scan_licenses
 from vecframe.llm.quality import drop_low_quality, quality_verdicts
 from vecframe.llm.url_filter import judge_urls
 
@@ -77,3 +78,65 @@ def test_licences_are_stated_or_inherited(spark):
     assert got == {0: ("MIT", "notice"), 1: ("CC-BY-NC-4.0", "directory"), 2: ("CC-BY-NC-4.0", "notice"), 3: ("MIT", "directory"),
                    4: (None, None), 5: ("Apache-2.0", "notice"), 6: (None, None)}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+_GPL = """/*
+ * tool.c - reads a table
+ *
+ * Copyright (C) 2019 A. Writer
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+
+#include <stdio.h>
+"""
+_APACHE = """# Licensed to the Owner under one or more contributor license agreements.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#    http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+_MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+_CODE = "\n".join(f"total_{i} = read(table_{i}) + offset_{i}" for i in range(150))
+
+
+def test_wrapped_headers_and_licence_files_are_known(spark):
+    # headers and licences as they stand in real files; owners and code are made up
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in (resources.files("vecframe.llm") / "licenses").iterdir()}
+    comment = lambda text: "".join(f"# {line}".rstrip() + "\n" for line in text.splitlines())
+    files = {"LICENSE": "Copyright (c) 2020 A. Writer\n\n" + full["MIT"], "gpl/COPYING": full["GPL-3.0"], "gpl/a.c": "int a;",
+             "gpl/own/LICENSE": "All rights are held by the town.", "gpl/own/b.c": "int b;", "c.c": _GPL + _CODE,
+             "d.py": _APACHE + _CODE, "e.js": _MPL + _CODE, "f.c": "// SPDX-License-Identifier: GPL-2.0-only\n" + _CODE,
+             "g.py": comment(full["BSD-3-Clause"]) + "\n" + _CODE, "h.py": comment(full["BSD-2-Clause"]) + "\n" + _CODE,
+             "k.py": "# " + _MPL.strip("/* \n").replace("\n *", "\n#") + "\n" + _CODE,
+             "i.rs": "/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "j.py": _CODE}
+    docs = spark.createDataFrame(list(enumerate(files.items())), "doc_id long, file struct<path: string, text: string>")
+    got = {r.path: (r.license, r.origin) for r in scan_licenses(docs.select("doc_id", "file.*")).collect()}
+    assert got == {"LICENSE": ("MIT", "notice"), "gpl/COPYING": ("GPL-3.0", "notice"), "gpl/a.c": ("GPL-3.0", "directory"),
+                   "gpl/own/LICENSE": (None, None), "gpl/own/b.c": (None, None), "c.c": ("GPL-2.0", "notice"),
+                   "d.py": ("Apache-2.0", "notice"), "e.js": ("MPL-2.0", "notice"), "f.c": ("GPL-2.0", "notice"),
+                   "g.py": ("BSD-3-Clause", "notice"), "h.py": ("BSD-2-Clause", "notice"), "i.rs": ("MIT OR Apache-2.0", "notice"),
+                   "j.py": ("MIT", "directory"), "k.py": ("MPL-2.0", "notice")}
+
+
+def test_every_full_text_is_closest_to_its_own_licence(spark):
+    texts = known_texts()[len(NOTICES):]
+    docs = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(texts)], "doc_id long, path string, text string")
+    assert {r.path: r.license for r in scan_licenses(docs).collect()} == {name: name for name, _ in texts}

@@ -1,71 +1,134 @@
 """Licences of files, from the notices they carry or the nearest directory that has one.
 
-Notice lines are compared with licence templates by the cosine of their TF-IDF
-vectors, as joins and sums over words. A file without a notice of its own takes
-the licence of the licence file in its directory, or else in the nearest directory
-above. Only Spark expressions are used.
+Whole texts, runs of paragraphs (a header block, say) and single lines are compared
+with full licence texts, standard headers and short notices by the cosine of their
+TF-IDF vectors; a word's rarity is that among all files. SPDX tags are read as they
+are. A file without a notice of its own takes the licence of the licence file in its
+directory, or else in the nearest directory above. Only Spark expressions are used.
 """
 
 from __future__ import annotations
 
-import math
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecframe.runtime import saved
 
-#: Short notices by SPDX identifier.
-TEMPLATES = (
+_GNU_HEADER = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+    "Free Software Foundation, either version {2} of the License, or (at your option) any later version.",
+    "{0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. You should have received a copy "
+    "of the GNU {1} along with this program. If not, see <https://www.gnu.org/licenses/>.")
+_GNU = (("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "Affero General Public License", "3"))
+#: Short notices and standard headers by SPDX identifier.
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+     "required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
+     "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+     "governing permissions and limitations under the License."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+     "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms are permitted. BSD 3-Clause License."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *((name, f"This work is licensed under the GNU {title}, version {version}.") for name, title, version in _GNU),
+    *((name, _GNU_HEADER[0].format("This program", title, version)) for name, title, version in _GNU),
+    *((name, " ".join(_GNU_HEADER).format("This program", title, version)) for name, title, version in _GNU),
 )
-#: A line with none of these is not a notice.
-CUES = r"(?i)licen[sc]e|permission is hereby|redistribution and use|spdx"
+#: Full texts that differ from another's by a name and a few sentences: licence, the other, what is replaced.
+VARIANTS = (
+    ("AGPL-3.0", "GPL-3.0", (("GNU General Public License", "GNU Affero General Public License"),
+                             ("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE"))),
+    ("CC-BY-NC-4.0", "CC-BY-4.0", (("Attribution 4.0", "Attribution-NonCommercial 4.0"),
+                                   ("in whole or in part", "in whole or in part, for NonCommercial purposes only"),
+                                   ("Share Adapted Material", "Share Adapted Material for NonCommercial purposes only"))),
+)
+#: A text, paragraph or line with none of these is not a notice.
+CUES = r"(?i)licen[sc]e|permission is hereby|redistribution and use|creative commons"
+SPDX_TAG = (r"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9.+-]*[A-Za-z0-9+][)]*"
+            r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[A-Za-z0-9.+-]*[A-Za-z0-9+][)]*)*)")
+#: Lines without letters and digits part paragraphs, in comments too, and so does the end of a comment.
+PARAGRAPH_END = r"(?:\n[^\p{L}\p{N}\n]*\n|\*/|-->)[^\p{L}\p{N}]*"
+_MARK = r"[ \t]*(?:#|//|;|--|%)"
+COMMENT_END = rf"(?m)^({_MARK}.*)\n(?!{_MARK})"
+#: Most paragraphs of a notice inside a longer text; the BSD licence has five.
+LONGEST = 5
 MIN_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.][a-z]+)?$"
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of all notices, headers and full licence texts."""
+    folder = resources.files("vecframe.llm") / "licenses"
+    full = {f.name.removesuffix(".txt"): " ".join(f.read_text(encoding="utf-8").split()) for f in folder.iterdir()}
+    for name, other, changes in VARIANTS:
+        full[name] = full[other]
+        for old, new in changes:
+            full[name] = full[name].replace(old, new)
+    return [*NOTICES, *sorted(full.items())]
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|[.](?![0-9])"), lambda w: w != "")
 
 
-def _weights(lines: DataFrame, key: str, rarity: DataFrame, unseen: float) -> DataFrame:
-    """(key, word, weight): TF-IDF of each line's words, scaled to length one."""
-    counted = lines.select(key, F.explode("words").alias("word")).groupBy(key, "word").count()
-    weighed = counted.join(rarity, "word", "left").select(
+def _weights(texts: DataFrame, key: str, rarity: DataFrame, unseen: float) -> DataFrame:
+    """(key, word, weight): TF-IDF of each text's words."""
+    counted = texts.select(key, F.explode(_words(F.col("text"))).alias("word")).groupBy(key, "word").count()
+    return counted.join(rarity, "word", "left").select(
         key, "word", (F.col("count") * F.coalesce("idf", F.lit(unseen))).alias("weight"))
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
-    return weighed.select(key, "word", (F.col("weight") / length).alias("weight"))
-
-
-def notice_licenses(lines: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """(notice, license, cosine): the best template of each distinct notice line, if it is close enough."""
-    spark = lines.sparkSession
-    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)],
-                                  "template int, license string, text string")
-    known = known.select("template", "license", _words(F.col("text")).alias("words"))
-    n = float(len(templates))
-    rarity = (known.select("template", F.explode("words").alias("word")).distinct().groupBy("word").count()
-              .select("word", (F.log((1 + n) / (1 + F.col("count"))) + 1).alias("idf")))
-    unseen = math.log(1 + n) + 1
-    own = _weights(lines.select("notice", _words(F.col("notice")).alias("words")), "notice", rarity, unseen)
-    theirs = _weights(known, "template", rarity, unseen).withColumnRenamed("weight", "known_weight")
-    scores = (own.join(theirs, "word").groupBy("notice", "template")
-              .agg(F.round(F.sum(F.col("weight") * F.col("known_weight")), 9).alias("cosine")).where(F.col("cosine") >= MIN_COSINE)
-              .join(known.select("template", "license"), "template"))
-    return scores.groupBy("notice").agg(F.max_by("license", F.struct("cosine", -F.col("template"))).alias("license"),
-                                        F.max("cosine").alias("cosine"))
+
+
+def word_rarity(files: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
+    """(word, idf) over all files, and the idf of a word that none has."""
+    words = files.select(F.explode(F.array_distinct(_words(F.col(text)))).alias("word"))
+    unseen = F.log(F.lit(1.0 + files.count())) + 1
+    found = saved(words.groupBy("word").count().select("word", (unseen - F.log(1.0 + F.col("count"))).alias("idf")), "word-rarity")
+    return found, files.sparkSession.range(1).select(unseen).first()[0]
+
+
+def notice_licenses(notices: DataFrame, rarity: DataFrame, unseen: float) -> DataFrame:
+    """(notice, license, cosine): the closest known text of each (notice, text), if it is close enough."""
+    texts = known_texts()
+    known = notices.sparkSession.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "known int, text string")
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("known")))
+    by_word = (_weights(known, "known", rarity, unseen).withColumn("weight", F.col("weight") / length).groupBy("word")
+               .agg(F.map_from_entries(F.collect_list(F.struct("known", "weight"))).alias("in_known")))
+    by_word = saved(by_word.select("word", F.array(*[F.try_element_at("in_known", F.lit(i)) for i in range(len(texts))]).alias(
+        "in_known")), "known-words")
+    own = _weights(notices, "notice", rarity, unseen).join(F.broadcast(by_word), "word", "left")
+    sums = own.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), *[
+        F.sum(F.col("weight") * F.col("in_known")[i]).alias(f"known_{i}") for i in range(len(texts))])
+    cosines = [F.struct(F.round(F.coalesce(F.col(f"known_{i}"), F.lit(0.0)) / F.col("length"), 9).alias("cosine"),
+                        F.lit(-i).alias("place"), F.lit(name).alias("license")) for i, (name, _) in enumerate(texts)]
+    return (sums.select("notice", F.array_max(F.array(*cosines)).alias("best")).where(F.col("best.cosine") >= MIN_COSINE)
+            .select("notice", "best.license", "best.cosine"))
+
+
+def _notices(text: Column) -> Column:
+    """Distinct (whole, text) of the parts of a text that may be notices: all of it, runs of paragraphs, and lines."""
+    paragraphs = F.split(F.regexp_replace(text, COMMENT_END, "$1\n\n"), PARAGRAPH_END)
+    starts = F.filter(F.sequence(F.lit(1), F.size(paragraphs)), lambda i: F.get(paragraphs, i - 1).rlike(CUES))
+    runs = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), F.lit(LONGEST)), lambda n: F.array_join(F.slice(paragraphs, i, n), "\n"))))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(CUES))
+    parts = F.transform(F.array_distinct(F.concat(runs, lines)), lambda t: F.struct(F.lit(False).alias("whole"), t.alias("text")))
+    return F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("text"))), parts)
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -73,23 +136,33 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key:
 
     ``origin`` is ``notice`` for a licence that the file states, ``directory`` for one
     taken from the nearest licence file at or above it, else null with no licence.
-    Every line of the whole text is read; the closest notice counts, the first in
-    code point order of equal ones. Null and empty texts state nothing, a null path
-    has no directory, and repeated rows are judged alike. Each input row gives one row.
+    The whole text is read. An SPDX tag decides, without its ``-only`` or ``-or-later``;
+    then a known text that the whole file is close to; then the closest notice in it,
+    the last in code point order of equal ones. Null and empty texts state nothing, a
+    null path has no directory, and repeated rows are judged alike. A licence file with
+    words of its own but no known licence leaves its directory without one. Each input
+    row gives one row.
     """
-    notices = F.array_distinct(F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: line.rlike(CUES)))
-    rows = files.select(F.col(key).alias("doc_id"), F.col(path).alias("path"), notices.alias("notices"))
+    rows = files.select(F.col(key).alias("doc_id"), F.col(path).alias("path"), F.col(text).alias("text"))
+    tag = F.regexp_replace(F.regexp_extract("text", SPDX_TAG, 1), r"-only\b|-or-later\b|[+]", "")
+    rows = rows.select("doc_id", "path", F.nullif(tag, F.lit("")).alias("tag"),
+                       F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False)).alias("worded"),
+                       F.when(F.col("text").rlike(CUES), F.col("text")).alias("text"))
     rows = saved(rows.withColumn("row_no", F.monotonically_increasing_id()), "notices")
-    stated = rows.select("row_no", F.explode("notices").alias("notice"))
-    names = saved(notice_licenses(stated.select("notice").distinct()), "notice-licenses")
-    best = F.struct("cosine", "license")
-    stated = stated.join(names, "notice").groupBy("row_no").agg(F.max_by("license", best).alias("stated"),
-                                                                F.max("cosine").alias("cosine"))
-    rows = saved(rows.drop("notices").join(stated, "row_no", "left"), "stated-licenses")
+    parts = rows.where("tag is null and text is not null").select("row_no", F.explode(_notices(F.col("text"))).alias("part"))
+    parts = saved(parts.select("row_no", "part.whole", F.md5("part.text").alias("notice"), "part.text"), "notice-parts")
+    rarity, unseen = word_rarity(files, text)
+    names = saved(notice_licenses(parts.select("notice", "text").dropDuplicates(["notice"]), rarity, unseen), "notice-licenses")
+    best = F.struct("whole", "cosine", "license")
+    stated = parts.drop("text").join(names, "notice").groupBy("row_no").agg(F.max(best).alias("best"))
+    rows = rows.drop("text").join(stated, "row_no", "left").select(
+        "doc_id", "path", "worded", F.coalesce("tag", "best.license").alias("stated"),
+        F.when(F.col("tag").isNotNull(), 1.0).otherwise(F.col("best.cosine")).alias("cosine"))
+    rows = saved(rows, "stated-licenses")
 
     folders = F.split("path", "/")
     folder = F.array_join(F.slice(folders, 1, F.size(folders) - 1), "/")
-    covering = (rows.where(F.element_at(folders, -1).rlike(LICENSE_FILE) & F.col("stated").isNotNull())
+    covering = (rows.where(F.element_at(folders, -1).rlike(LICENSE_FILE) & F.col("worded"))
                 .groupBy(folder.alias("above")).agg(F.min("stated").alias("inherited")))
     open_folders = rows.where("stated is null and path is not null").select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")
