@@ -68,6 +68,14 @@ def test_mined_rules_extend_the_list(spark):
     assert {(r.rule, r.verdict) for r in judge_urls(pages).collect()} == {("example.com/de/", "block"), (None, "block")}
 
 
+def test_hosts_with_digits_get_rules(spark):
+    urls = [f"http://news24.example.com/de/{i}" for i in range(50)] + [f"http://town.example.org/fr/{i}" for i in range(50)]
+    urls += ["http://news24.example.info/a", "http://town.example.info/a", "http://other.example.info/a"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    got = {r.host: r.verdict for r in judge_urls(pages).where("rule is null").collect()}
+    assert got == {"news24.example.info": "block", "town.example.info": "allow", "other.example.info": "allow"}
+
+
 def test_licences_are_stated_or_inherited(spark):
     # made-up files
     files = [(0, "a/LICENSE", "Released under the MIT License."), (1, "a/b/c/x.txt", "text"), (2, "a/b/LICENSE", "Licensed under CC BY-NC 4.0."),

@@ -47,13 +47,13 @@ def listed_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...] =
 
 
 def _tokens(host: Column, path: Column) -> Column:
-    """Distinct host labels, host suffixes and folders; parts with digits name single pages and are left out."""
+    """Distinct host labels, host suffixes and parts of the path."""
     labels = F.split(host, r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda n: F.concat(F.lit("host="), F.array_join(F.slice(labels, -n, n), ".")))
     folders = F.transform(F.split(path, "/"), lambda p: F.concat(F.lit("path="), p))
     named = F.concat(F.transform(labels, lambda p: F.concat(F.lit("label="), p)), suffixes, folders)
-    return F.array_sort(F.array_distinct(F.filter(named, lambda t: ~t.rlike("[0-9]|=$"))))
+    return F.array_sort(F.array_distinct(F.filter(named, lambda t: ~t.endswith("="))))
 
 
 def mine_rules(decided: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -98,7 +98,10 @@ def judge_urls(pages: DataFrame, url: str = "url", page_id: str = "page_id") ->
     if decided.isEmpty():
         return rows.select(*columns, F.lit(DEFAULT).alias("verdict"))
     rules = saved(mine_rules(decided.select("tokens", F.col("listed.verdict").alias("verdict"))), "url-rules")
-    open_sets = rows.where("listed is null").select("tokens").distinct()
-    mined = _mined_verdicts(open_sets, rules)
+    # minimum support bounds the tokens of all rules; without the rest, many URLs share a token set
+    in_rules = rules.select(F.explode("tokens").alias("token")).agg(F.collect_set("token").alias("in_rules"))
+    rows = rows.crossJoin(F.broadcast(in_rules)).withColumn(
+        "tokens", F.when(F.col("listed").isNull(), F.array_intersect("tokens", "in_rules")).otherwise(F.col("tokens"))).drop("in_rules")
+    mined = _mined_verdicts(rows.where("listed is null").select("tokens").distinct(), rules)
     return (rows.join(mined, "tokens", "left")
             .select(*columns, F.coalesce("listed.verdict", "mined", F.lit(DEFAULT)).alias("verdict")))
