@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vecframe.functions.vectors import with_unit_vector
 from vecframe.operators.search import knn_join
@@ -73,6 +74,18 @@ def test_related_ivf_recall_never_self(spark, sf001):
     assert (ranked.groupby("id").score.diff().dropna() >= 0).all()
 
 
+def test_search_keeps_its_recall_when_lists_hold_many_rows(spark):
+    x = np.random.default_rng(3).normal(size=(12800, 32))
+    arts = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "id long, title_vector array<float>")
+    index = ivf_jobs.write_index(spark, arts, x[:256], "ivf-full-lists")
+    queries = arts.where("id % 16 = 0").select(F.col("id").alias("request_id"), F.col("title_vector").alias("qvec"))
+    exact = knn_join(arts, queries, key="id", field="title_vector", query_key="request_id", query_field="qvec",
+                     k=10, dim=32).toPandas()
+    few = ivf_jobs._search(index, queries, 10, 32).toPandas()
+    assert _recall(few, exact, "request_id", "id") < 0.9
+    assert _recall(ivf_jobs.search_to_recall(index, queries, 10).toPandas(), exact, "request_id", "id") >= 0.9
+
+
 def test_full_probe_equals_exact_search(spark, sf001):
     arts = table(spark, sf001, "articles")
     index = ivf_jobs.build_fixed_index(spark, arts)
