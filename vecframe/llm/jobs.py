@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vecframe.llm import (decontamination, minhash_dedup, quality, source_mix, substring_dedup, token_counts, token_files,
-                          url_filter)
+from vecframe.llm import (decontamination, minhash_dedup, quality, source_mix, substring_dedup, token_alignment, token_counts,
+                          token_files, url_filter)
 from vecframe.runtime import table
 
 
@@ -54,3 +54,9 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of each document and which one is kept."""
     return minhash_dedup.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual the links between them are."""
+    return token_alignment.alignment_report(table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir),
+                                            _tokenizer("piece_bpe_32k.model", tokenizer_dir))
