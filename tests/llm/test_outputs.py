@@ -4,12 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from vecframe.llm.chat_format import format_conversations, learned_text, read_turns
+from vecframe.llm.encoding import Encoder
 from vecframe.llm.source_mix import mix_sources, mixed_documents
 from vecframe.llm.token_counts import count_tokens, ranked_vocabulary
-from vecframe.llm.token_files import Encoder, encoded_documents, pack_ids, unpack_ids
+from vecframe.llm.token_files import encoded_documents, pack_ids, unpack_ids
 
 _PARTS = ["a", "The", " ", "  ", "\n", "\t", "\r\n", "'s", "é", "日本", " ", "\x85", "\x1d", "42", "...", "<|endoftext|>", " word"]
 
@@ -19,13 +21,33 @@ def _odd_texts(n):
     return ["".join(rng.choice(_PARTS) for _ in range(rng.randint(0, 20))) for _ in range(n)]
 
 
+def _encoded(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+    return [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def test_cached_encoding_equals_the_tokenizer(tokenizer_dir):
     from tokenizers import Tokenizer
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
     with open(file, encoding="utf-8") as f:
         encoder = Encoder(f.read())
     texts, plain = _odd_texts(3000), Tokenizer.from_file(file)
-    assert [i.tolist() for i in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert _encoded(encoder, texts) == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_encoding_stays_right_when_rare_pieces_are_forgotten(tokenizer_dir, monkeypatch):
+    from tokenizers import Tokenizer
+    from vecframe.llm import encoding
+    monkeypatch.setattr(encoding, "REMEMBERED", 300)
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    plain = Tokenizer.from_file(file)
+    plain.encode_special_tokens = True
+    with open(file, encoding="utf-8") as f:
+        encoder = Encoder(f.read(), plain_specials=True)
+    texts = [f"{t} w{i} common," for i, t in enumerate(_odd_texts(600))]
+    got = [ids for at in range(0, 600, 20) for ids in _encoded(encoder, texts[at:at + 20])]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert _encoded(encoder, [None, ""]) == [[], []]
 
 
 def test_blocks_unpack_to_the_same_ids():
@@ -46,7 +68,7 @@ def test_words_with_accents_and_marks_encode_like_the_tokenizer(tokenizer_dir):
         encoder = Encoder(f.read())
     words = ["na\u00efve", "Gr\u00f6\u00dfe!!", "l'\u00e9t\u00e9", "it's,", "a\u00d7b", "x\u00f7", "don't.", "(\u010dl\u00e1nek)", "e\u0301,", "\u0395\u03bb.", "C3PO;", "_a_", "\u00ad", "w\u024f#$%"]
     texts = [" ".join(words[i:] + words[:i]) for i in range(len(words))]
-    assert [i.tolist() for i in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert _encoded(encoder, texts) == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_token_files_hold_all_documents_in_order(documents, tokenizer_dir):

@@ -12,97 +12,26 @@ to which document, and the block index and payload follow.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vecframe.llm.encoding import Encoder
 from vecframe.llm.words import text_slices
 from vecframe.runtime import run_path
 
 BLOCK = 256
 #: Share of a block's differences that its packed width must hold.
 PACKED_SHARE = 0.9
-#: Encoded chunks that a Python worker remembers from task to task; then it starts afresh.
-REMEMBERED = 400_000
 
 _SEGMENT = ("shard int, segment int, doc_ids array<long>, doc_ends array<long>, n_tokens long, "
             "minima binary, widths binary, exceptions binary, block_starts binary, payload binary")
-#: White space of the tokenizer's split pattern.
-_SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: ASCII white space before a space: there, a text can't be cut at the space.
-_WHITE_PAIRS = ("  ", "\t ", "\n ", "\v ", "\f ", "\r ")
-#: The letters that stand for bytes in byte-level vocabularies: bytes without a visible Latin-1 character count up from 256.
-_BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-
-
-class Encoder:
-    """Ids of whole texts, encoding each distinct chunk once.
-
-    The byte-level split pattern never joins characters across the start of a run
-    of white space, so a text's ids are those of its chunks (white space and the
-    word after it) one after another. The pattern keeps a space and the letters
-    after it whole, and then a run of punctuation without apostrophes; Latin words
-    of that form go straight to the merge model, part by part.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
-        self.plain = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
-        self.known: dict[str, bytes] = {}
-        self.chunks = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-        self.irregular = re.compile(r"  |[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|[\t\n\v\f\r] ")
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._split(t) for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*split)
-        others = []
-        for chunk in new:
-            plain = self.plain.fullmatch(chunk)
-            if plain:
-                word, marks = plain.groups()
-                self.known[chunk] = self._merged(word) + self._merged(marks) if marks else self._merged(word)
-            else:
-                others.append(chunk)
-        for at in range(0, len(others), 4096):
-            part = others[at:at + 4096]
-            for chunk, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = array("I", e.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.uint32) for chunks in split]
-
-    def _merged(self, part: str) -> bytes:
-        """Ids of a part that the split pattern keeps whole."""
-        ids = self.known.get(part)
-        if ids is None:
-            alphabet = (part.replace(" ", "\u0120") if part.isascii()
-                        else part.encode().decode("latin-1").translate(_BYTE_LETTERS))
-            ids = self.known[part] = array("I", [t.id for t in self.model.tokenize(alphabet)]).tobytes()
-        return ids
-
-    def _split(self, text: str) -> list[str]:
-        if "<|" in text:
-            return [text]
-        if any(pair in text for pair in _WHITE_PAIRS) if text.isascii() else self.irregular.search(text):
-            return self.chunks.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
-
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
@@ -173,19 +102,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, segment = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
+            texts = batch.column("text")
             for low, high in text_slices(texts):
-                ids = encoder.encode(texts.slice(low, high - low).to_pylist())
-                end = np.array([end_id], dtype=np.uint32)
-                ends = np.cumsum([len(x) + 1 for x in ids])
-                packed = pack_ids(np.concatenate([y for x in ids for y in (x, end)]))
+                ids, bounds = encoder.encode(texts.slice(low, high - low))
+                ends = bounds[1:] + np.arange(1, len(bounds))
+                packed = pack_ids(np.insert(ids, bounds[1:], end_id))
                 row = {"shard": shard, "segment": segment, "doc_ids": batch.column("doc_id")[low:high].to_pylist(),
                        "doc_ends": ends.tolist(), "n_tokens": int(ends[-1]), **packed}
                 yield pa.RecordBatch.from_pylist([row], schema=_ARROW_SEGMENT)
                 segment += 1
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    (rows.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
+    # the start of the text deals out rows that share an id
+    (rows.repartitionByRange(tasks, "doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, _SEGMENT).write.parquet(path))
 
 
