@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vecframe.llm import (decontamination, minhash_dedup, quality, source_mix, substring_dedup, token_alignment, token_counts,
+from vecframe.llm import (decontamination, minhash_dedup, ngram_join, quality, source_mix, substring_dedup, token_alignment, token_counts,
                           token_files, url_filter)
 from vecframe.runtime import table
 
@@ -60,3 +60,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """How the tokens of two tokenizers cover each document, and how usual the links between them are."""
     return token_alignment.alignment_report(table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir),
                                             _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by shared 3-word shingles, found by an exact join."""
+    return ngram_join.similar_documents(table(spark, data_dir, "documents"))

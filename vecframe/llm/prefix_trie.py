@@ -173,8 +173,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     n_entries, n_nodes = entries.count(), nodes.count()
     busy = (F.col("depth") == 0) | (F.col("n_convs") > isqrt(n_entries))
     # at most sqrt(n_entries) nodes
-    above = nodes.where(busy).select(F.col("high").alias("parent_high"), F.col("low").alias("parent_low"),
-                                     F.col("conv_id").alias("parent_conv_id"))
+    above = F.broadcast(nodes.where(busy).select(F.col("high").alias("parent_high"), F.col("low").alias("parent_low"),
+                                                 F.col("conv_id").alias("parent_conv_id")))
     below = nodes.where(~busy)
     tops = below.join(above, ["parent_high", "parent_low"], "left_semi").select(
         F.col("high").alias("top_high"), F.col("low").alias("top_low"))
