@@ -35,15 +35,13 @@ def test_cached_encoding_equals_the_tokenizer(tokenizer_dir):
     assert _encoded(encoder, texts) == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
-def test_encoding_stays_right_when_rare_pieces_are_forgotten(tokenizer_dir, monkeypatch):
+def test_encoding_stays_right_when_rare_pieces_are_forgotten(tokenizer_dir):
     from tokenizers import Tokenizer
-    from vecframe.llm import encoding
-    monkeypatch.setattr(encoding, "REMEMBERED", 300)
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
     plain = Tokenizer.from_file(file)
     plain.encode_special_tokens = True
     with open(file, encoding="utf-8") as f:
-        encoder = Encoder(f.read(), plain_specials=True)
+        encoder = Encoder(f.read(), plain_specials=True, remembered=300)
     texts = [f"{t} w{i} common," for i, t in enumerate(_odd_texts(600))]
     got = [ids for at in range(0, 600, 20) for ids in _encoded(encoder, texts[at:at + 20])]
     assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]

@@ -99,10 +99,10 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Memory:
-    """Arrays of different lengths under 64-bit keys, looked up many at a time."""
+    """Arrays of different lengths under 64-bit keys, looked up many at a time; ``most`` keys are held at once."""
 
-    def __init__(self, dtype: type):
-        self.dtype = dtype
+    def __init__(self, dtype: type, most: int):
+        self.dtype, self.most = dtype, most
         self._start()
 
     def _start(self) -> None:
@@ -111,9 +111,9 @@ class Memory:
         self.values = np.zeros(0, self.dtype)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, -1 for new ones; beyond REMEMBERED keys, those seen only once are forgotten first."""
+        """The place of each key, -1 for new ones; when there are too many, those seen only once are forgotten first."""
         place = self.table.find(keys)
-        if self.table.n + np.count_nonzero(place < 0) > REMEMBERED:
+        if self.table.n + np.count_nonzero(place < 0) > self.most:
             self._forget_rare()
             place = self.table.find(keys)
         self.again[place[place >= 0]] = True
@@ -136,7 +136,7 @@ class Memory:
 
     def _forget_rare(self) -> None:
         kept = np.flatnonzero(self.again[:self.table.n])
-        kept = kept if 2 * len(kept) < REMEMBERED else kept[:0]
+        kept = kept if 2 * len(kept) < self.most else kept[:0]
         keys, sizes, values = self.table.keys[kept], self.sizes[kept], self.read(kept)[0]
         self._start()
         self.add(keys, values, sizes)
@@ -148,7 +148,7 @@ class Encoder:
     With ``plain_specials`` the strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, plain_specials: bool = False):
+    def __init__(self, tokenizer_json: str, plain_specials: bool = False, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -157,7 +157,7 @@ class Encoder:
         self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.specials = [] if plain_specials else [t.content for t in added]
-        self.memory = Memory(np.uint32)
+        self.memory = Memory(np.uint32, remembered)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one text after another, and the bounds of each; null and empty texts have none."""

@@ -1,8 +1,9 @@
 """Exact Jaccard join of documents on their n-grams, by a blocked sparse product of the document by n-gram incidence.
 
 Two sets at the threshold share one of their rarest n-grams: of n n-grams, the
-n - ceil(threshold * n) + 1 rarest suffice. Sets that share one of these meet in a
-bucket. There, rows of the incidence are multiplied block by block of n-grams; the
+n - ceil(threshold * n) + 1 rarest suffice. Sets of about the same size that share one
+of these meet in a bucket. Counts of n-grams by part of the hash space bound how much
+two sets can share, so most chance meetings end before texts are read. There, rows of the incidence are multiplied block by block of n-grams; the
 overlaps add up, and pairs that can no longer reach the overlap that their sizes
 ask for are given up.
 
@@ -33,11 +34,11 @@ COUNTERS = 1 << 16
 #: Sets of one bucket that are compared in one block, on each side, and their n-grams.
 BLOCK_SETS, BLOCK_NGRAMS = 512, 1 << 20
 #: Parts of the n-gram space in which a set's n-grams are counted, to bound overlaps.
-CELLS = 256
+CELLS = 128
 #: Columns of the incidence that are multiplied at a time.
 _COLUMNS = 4096
 
-_INCIDENCE = "set_id long, n_ngrams long, cells binary, ngrams array<long>"
+_DESCRIBED = "doc_id long, text_key long, set_id long, n_ngrams long, rare array<long>, cells binary"
 
 
 def _ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,30 +109,33 @@ def _described(docs: DataFrame) -> DataFrame:
                 order = np.lexsort((ngrams, frequency.value[_counter(ngrams)], owner))
                 wanted = np.where(sizes, sizes - _needed(sizes) + 1, 0)
                 rare = ngrams[order][np.arange(len(ngrams)) - bounds[:-1][owner] < wanted[owner]].view(np.int64)
+                cell = owner * CELLS + (ngrams >> np.uint64(57)).astype(np.int64)
+                cells = np.minimum(np.bincount(cell, minlength=len(part) * CELLS), 255).astype(np.uint8).tobytes()
                 ids = np.zeros(len(part), dtype=np.int64)
                 ids[sizes > 0] = _set_ids(ngrams, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(ids, mask=sizes == 0), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(wanted)]).astype(np.int32)), pa.array(rare))],
-                    ["doc_id", "text_key", "set_id", "n_ngrams", "rare"])
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(wanted)]).astype(np.int32)), pa.array(rare)),
+                     pa.array([cells[i:i + CELLS] for i in range(0, len(cells), CELLS)], pa.binary())],
+                    ["doc_id", "text_key", "set_id", "n_ngrams", "rare", "cells"])
 
-    return saved(docs.mapInArrow(describe, "doc_id long, text_key long, set_id long, n_ngrams long, rare array<long>"), "ngram-sets")
+    return saved(docs.mapInArrow(describe, _DESCRIBED), "ngram-sets")
 
 
 def _incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole set of each text, with the number of its n-grams in each cell."""
+    """The whole set of each text."""
     for batch in batches:
         for low, high in text_slices(batch.column("text")):
             ngrams, bounds = _ngram_sets(batch.column("text").slice(low, high - low))
-            sizes = np.diff(bounds)
-            full = np.flatnonzero(sizes)
-            if len(full):
-                cell = np.repeat(np.arange(len(full)), sizes[full]) * CELLS + (ngrams >> np.uint64(56)).astype(np.int64)
-                cells = np.minimum(np.bincount(cell, minlength=len(full) * CELLS), 65535).astype(np.uint16).reshape(-1, CELLS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_ids(ngrams, bounds)), pa.array(sizes[full]), pa.array([c.tobytes() for c in cells], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(np.append(bounds[:-1][full], len(ngrams)).astype(np.int32)),
-                                              pa.array(ngrams.view(np.int64)))], ["set_id", "n_ngrams", "cells", "ngrams"])
+            rows = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ngrams.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(ngrams, bounds)), rows], ["set_id", "ngrams"])
+
+
+def _rows_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, ngrams) of the wanted sets, each from one of its texts."""
+    keys = sets.join(wanted, "set_id", "left_semi").select("text_key")
+    texts = docs.select("text_key", "text").join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
+    return saved(texts.select("text").mapInArrow(_incidence, "set_id long, ngrams array<long>"), "incidence")
 
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -164,18 +168,34 @@ def _enough(overlap: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
     return 100 * overlap >= SIMILAR * (left[:, None] + right[None, :] - overlap)
 
 
+def _cells(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS)
+
+
+def _most_shared(a: np.ndarray, b: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """An upper bound of how many n-grams sets share, by their counts in cells; full cells tell nothing."""
+    full = ((a == 255) & (b == 255)).any(axis=1)
+    return np.where(full, smaller, np.minimum(np.minimum(a, b).sum(axis=1, dtype=np.int64), smaller))
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a set and its hub that may share enough."""
+    for batch in batches:
+        size, hub_size = (batch.column(c).to_numpy() for c in ("n_ngrams", "n_hub"))
+        most = _most_shared(_cells(batch.column("cells")), _cells(batch.column("hub_cells")), np.minimum(size, hub_size))
+        yield batch.select(["hub", "set_id", "n_ngrams"]).filter(pa.array(100 * most >= SIMILAR * (size + hub_size - most)))
+
+
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets of each block that may be linked with one they are not connected with, by their counts in cells."""
+    """Sets of each block that may share enough with one they are not connected with."""
     for block in _by_block(batches):
-        component, size = (block.column(c).to_numpy() for c in ("component", "n_ngrams"))
-        cells = np.frombuffer(b"".join(block.column("cells").to_pylist()), np.uint16).reshape(len(block), CELLS)
+        component, size, cells = (*(block.column(c).to_numpy() for c in ("component", "n_ngrams")), _cells(block.column("cells")))
         left, right = _sides(block)
         wanted = np.zeros(len(block), dtype=bool)
         for i in left.tolist():
-            near = right[(component[right] != component[i]) & _enough(np.minimum(size[i], size[right])[None, :], size[i:i + 1], size[right])[0]]
-            most = np.minimum(cells[near], cells[i]).sum(axis=1, dtype=np.int64)
-            most[(cells[near] == 65535).any(axis=1)] = size[i]
-            near = near[_enough(most[None, :], size[i:i + 1], size[near])[0]]
+            near = right[component[right] != component[i]]
+            most = _most_shared(cells[near], cells[i:i + 1], np.minimum(size[near], size[i]))
+            near = near[100 * most >= SIMILAR * (size[near] + size[i] - most)]
             wanted[near] = True
             wanted[i] |= len(near) > 0
         if wanted.any():
@@ -244,35 +264,42 @@ def _paired_parts(members: DataFrame) -> DataFrame:
             .withColumn("side", (F.col("part") > F.col("other")).cast("int")).drop("parts", "part", "other"))
 
 
-def _hub_links(members: DataFrame, incidence: DataFrame) -> DataFrame:
-    """Links between the sets (hub, set_id, n_ngrams) and their hubs."""
-    pairs = saved(members.select("hub", "set_id", "n_ngrams").distinct(), "hub-pairs")
+def _hub_links(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between sets and the hubs of their buckets."""
+    pairs = members.where(100 * F.least("n_ngrams", "n_hub") >= SIMILAR * F.greatest("n_ngrams", "n_hub"))
+    pairs = (pairs.select("hub", "set_id", "n_ngrams", "n_hub").distinct().join(sets.select("set_id", "cells"), "set_id")
+             .join(sets.select(F.col("set_id").alias("hub"), F.col("cells").alias("hub_cells")), "hub"))
+    pairs = saved(pairs.mapInArrow(_close, "hub long, set_id long, n_ngrams long"), "hub-pairs")
     dealt = pairs.join(_parts(pairs, "hub"), "hub")
     block = F.xxhash64("hub", "part")
     own = dealt.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).select(block.alias("block"), F.lit(1).alias("side"), "set_id")
     hubs = (dealt.select("hub", "parts").distinct().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .select(block.alias("block"), F.lit(0).alias("side"), F.col("hub").alias("set_id")))
-    rows = own.unionByName(hubs).join(incidence.select("set_id", "ngrams"), "set_id")
+    rows = own.unionByName(hubs)
+    rows = rows.join(_rows_of(docs, sets, rows.select("set_id").distinct()), "set_id")
     return saved(_sorted_blocks(rows.select("block", "side", "set_id", F.col("set_id").alias("component"), "ngrams"))
                  .mapInArrow(_links, "a long, b long"), "hub-links")
 
 
+def _buckets(sets: DataFrame) -> DataFrame:
+    """(bucket, set_id, n_ngrams, company): sets that share a rare n-gram and are about as large, company being their number."""
+    rare = sets.select(F.explode("rare").alias("ngram"), "set_id", "n_ngrams")
+    shared = rare.groupBy("ngram").agg(F.count("*").alias("n")).where("n > 1").select("ngram")
+    # sizes of linked sets are at most one class apart; each set joins its own and the next
+    size_class = F.floor(F.log("n_ngrams") / F.log(F.lit(100.01 / SIMILAR)))
+    members = rare.join(shared, "ngram").withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
+    members = saved(members.select(F.xxhash64("ngram", "size_class").alias("bucket"), "set_id", "n_ngrams"), "rare-ngrams")
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1"), "bucket")
+
+
 def _connected_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of the sets that are linked with any other."""
-    members = sets.select(F.explode("rare").alias("bucket"), "set_id", "n_ngrams")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(shared, "bucket"), "buckets")
-    company = saved(members.groupBy("set_id").agg(F.sum("n").alias("company")), "company")
-    wanted = sets.join(company, "set_id", "left_semi").select("text_key")
-    incidence = saved(docs.select("text_key", "text").join(wanted, "text_key", "left_semi").select("text")
-                      .mapInArrow(_incidence, _INCIDENCE).dropDuplicates(["set_id"]), "incidence")
-
-    hubs = (members.join(company, "set_id").groupBy("bucket")
-            .agg(F.max(F.struct("company", "set_id", "n_ngrams")).alias("top")).select("bucket", F.col("top.set_id").alias("hub"),
-                                                                                     F.col("top.n_ngrams").alias("n_hub")))
-    members = saved(members.join(hubs, "bucket").drop("n"), "bucket-members")
-    close = F.least("n_ngrams", "n_hub") * 100 >= SIMILAR * F.greatest("n_ngrams", "n_hub")
-    links = _hub_links(members.where(close & (F.col("set_id") != F.col("hub"))), incidence)
+    members = saved(_buckets(sets), "buckets")
+    company = members.groupBy("set_id").agg(F.sum("company").alias("met"))
+    hubs = (members.join(company, "set_id").groupBy("bucket").agg(F.max(F.struct("met", "set_id", "n_ngrams")).alias("top"))
+            .select("bucket", F.col("top.set_id").alias("hub"), F.col("top.n_ngrams").alias("n_hub")))
+    members = saved(members.drop("company").join(hubs, "bucket").where("set_id <> hub"), "bucket-members")
+    links = _hub_links(docs, sets, members)
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
 
     members = (members.select("bucket", "set_id", "n_ngrams").join(groups, "set_id", "left")
@@ -282,10 +309,11 @@ def _connected_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
                                                F.expr("bit_xor(xxhash64(set_id))").alias("held"))
                  .where("low < high").groupBy("held", "n").agg(F.min("bucket").alias("bucket")).select("bucket"))
     members = saved(members.join(unsettled, "bucket"), "unsettled")
-    blocks = _sorted_blocks(_paired_parts(members).join(incidence.select("set_id", "cells"), "set_id"))
+    blocks = _sorted_blocks(_paired_parts(members).join(sets.select("set_id", "cells"), "set_id"))
     promising = saved(blocks.select("block", "side", "bucket", "set_id", "component", "n_ngrams", "cells")
                       .mapInArrow(_promising, "bucket long, set_id long").distinct(), "promising")
-    blocks = _paired_parts(members.join(promising, ["bucket", "set_id"], "left_semi")).join(incidence.select("set_id", "ngrams"), "set_id")
+    blocks = _paired_parts(members.join(promising, ["bucket", "set_id"], "left_semi"))
+    blocks = blocks.join(_rows_of(docs, sets, promising.select("set_id").distinct()), "set_id")
     more = saved(_sorted_blocks(blocks.select("block", "side", "set_id", "component", "ngrams")).mapInArrow(_links, "a long, b long"),
                  "block-links")
     return connected_components(links.unionByName(more), "a", "b")
@@ -304,7 +332,8 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     described = _described(docs)
-    sets = saved(described.where("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_ngrams", "rare", "text_key"), "distinct-sets")
+    sets = saved(described.where("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_ngrams", "rare", "cells", "text_key"),
+                 "distinct-sets")
     groups = _connected_sets(docs, sets).withColumnRenamed("node", "set_id")
     rows = (described.select("doc_id", "n_ngrams", "set_id").join(groups, "set_id", "left")
             .select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.coalesce("component", "set_id").alias("component")))

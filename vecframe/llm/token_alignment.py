@@ -23,6 +23,8 @@ from vecframe.llm.encoding import BYTE_LETTERS, Encoder, KeyTable, Memory, range
 from vecframe.llm.words import mix, text_slices
 from vecframe.runtime import saved
 
+#: Pieces of text and windows that a Python worker remembers.
+REMEMBERED = 1 << 19
 #: A pair of ids is common from this share of all links on, so there are at most as many common pairs.
 COMMON_PAIRS = 1 << 20
 
@@ -47,7 +49,7 @@ class Aligner:
     def __init__(self, bpe_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.encoder = Encoder(bpe_json, plain_specials=True)
+        self.encoder = Encoder(bpe_json, plain_specials=True, remembered=REMEMBERED)
         tokens = self.encoder.tokenizer.get_vocab(with_added_tokens=True)
         letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
         spelled = [b""] * (max(tokens.values()) + 1)
@@ -62,7 +64,7 @@ class Aligner:
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (spelled, pieces)]
         self.n_ids = max(len(spelled), len(pieces))
         self.numbers = _Spelling([b"%d%b" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.n_ids)])
-        self.memory = Memory(np.uint8)
+        self.memory = Memory(np.uint8, REMEMBERED)
 
     def align(self, texts: pa.Array) -> pa.RecordBatch:
         """n_a, n_b, n_groups, groups and links of each text; all empty where a side does not give the text back."""
