@@ -35,6 +35,8 @@ COUNTERS = 1 << 16
 BLOCK_SETS, BLOCK_NGRAMS = 512, 1 << 20
 #: Parts of the n-gram space in which a set's n-grams are counted, to bound overlaps.
 CELLS = 128
+#: Slots of text keys that are looked up before texts are shuffled.
+SLOTS = 1 << 20
 #: Columns of the incidence that are multiplied at a time.
 _COLUMNS = 4096
 
@@ -133,8 +135,11 @@ def _incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rows_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """(set_id, ngrams) of the wanted sets, each from one of its texts."""
-    keys = sets.join(wanted, "set_id", "left_semi").select("text_key")
-    texts = docs.select("text_key", "text").join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
+    keys = saved(sets.join(wanted, "set_id", "left_semi").select("text_key"), "wanted-texts")
+    # at most SLOTS rows, which spare most other texts the shuffle
+    slot = F.pmod("text_key", F.lit(SLOTS)).alias("slot")
+    near = docs.select("text_key", "text", slot).join(F.broadcast(keys.select(slot).distinct()), "slot", "left_semi")
+    texts = near.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
     return saved(texts.select("text").mapInArrow(_incidence, "set_id long, ngrams array<long>"), "incidence")
 
 
@@ -187,8 +192,12 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets of each block that may share enough with one they are not connected with."""
+    """Sets of each block that may share enough with one they are not connected with and that they meet here first."""
     for block in _by_block(batches):
+        own = block.column("own").combine_chunks()
+        holder, own = np.repeat(np.arange(len(block)), own.value_lengths().to_numpy()), own.flatten().to_numpy()
+        before = own < block.column("bucket")[0].as_py()
+        holder, own = holder[before], own[before]
         component, size, cells = (*(block.column(c).to_numpy() for c in ("component", "n_ngrams")), _cells(block.column("cells")))
         left, right = _sides(block)
         wanted = np.zeros(len(block), dtype=bool)
@@ -196,6 +205,10 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near = right[component[right] != component[i]]
             most = _most_shared(cells[near], cells[i:i + 1], np.minimum(size[near], size[i]))
             near = near[100 * most >= SIMILAR * (size[near] + size[i] - most)]
+            if len(near) and len(own):
+                met = np.zeros(len(block), dtype=bool)
+                met[holder[np.isin(own, own[holder == i])]] = True
+                near = near[~met[near]]
             wanted[near] = True
             wanted[i] |= len(near) > 0
         if wanted.any():
@@ -309,8 +322,10 @@ def _connected_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
                                                F.expr("bit_xor(xxhash64(set_id))").alias("held"))
                  .where("low < high").groupBy("held", "n").agg(F.min("bucket").alias("bucket")).select("bucket"))
     members = saved(members.join(unsettled, "bucket"), "unsettled")
-    blocks = _sorted_blocks(_paired_parts(members).join(sets.select("set_id", "cells"), "set_id"))
-    promising = saved(blocks.select("block", "side", "bucket", "set_id", "component", "n_ngrams", "cells")
+    # a set has no more buckets than twice its rare n-grams
+    own = members.groupBy("set_id").agg(F.collect_list("bucket").alias("own")).join(sets.select("set_id", "cells"), "set_id")
+    blocks = _sorted_blocks(_paired_parts(members).join(own, "set_id"))
+    promising = saved(blocks.select("block", "side", "bucket", "set_id", "component", "n_ngrams", "cells", "own")
                       .mapInArrow(_promising, "bucket long, set_id long").distinct(), "promising")
     blocks = _paired_parts(members.join(promising, ["bucket", "set_id"], "left_semi"))
     blocks = blocks.join(_rows_of(docs, sets, promising.select("set_id").distinct()), "set_id")
