@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 
 TABLES = ["articles", "article_feed", "article_changes", "search_requests", "books", "title_sketches",
-          "mixed_entities", "import_batches"]
+          "mixed_entities", "import_batches", "request_options", "book_messages"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vecframe.functions import json as J
 from vecframe.operators.bits import hamming_knn
 from vecframe.operators.components import connected_components
+from vecframe.operators.mutate import delete_where, upsert
 from vecframe.operators.write import collection_create
 from vecframe.plans import reads, streams
 from vecframe.plans.changes import article_current_state
@@ -63,3 +64,16 @@ def test_change_stream_reads_folders_of_part_files(spark, sf001, files):
     assert got.select("article_id", "seq").exceptAll(
         spark.read.parquet(f"{sf001}/article_changes.parquet").select("article_id", "seq")).count() == 0
     assert got.count() == want.count()
+
+
+def test_repeated_updates_need_an_order(spark):
+    base = spark.createDataFrame([(1, "a")], "id long, v string")
+    twice = spark.createDataFrame([(1, "b"), (1, "c"), (2, "d")], "id long, v string")
+    with pytest.raises(ValueError, match="2 updates of key 1"):
+        upsert(base, twice, "id")
+    assert {tuple(r) for r in upsert(base, twice, "id", ["v"]).collect()} == {(1, "c"), (2, "d")}
+
+
+def test_delete_can_be_limited_to_a_partition(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (2, "b")], "id long, partition string")
+    assert {tuple(r) for r in delete_where(rows, "id = 1", "b").collect()} == {(1, "a"), (None, "b"), (2, "b")}

@@ -26,7 +26,7 @@ def upsert(base: DataFrame, updates: DataFrame, key: str, order_by: list[str] |
     """Replace rows by key and add new keys; one row per key afterwards.
 
     Several updates of one key need ``order_by`` (the greatest wins); without
-    it the updates must already hold one row per key. Base rows of updated
+    it a repeated key is an error. Base rows of updated
     keys are removed whole by an anti-join, so applying the same updates twice
     gives the same result. The updates are computed once and kept in the shared
     folder, as both the anti-join and the result read them.
@@ -34,13 +34,18 @@ def upsert(base: DataFrame, updates: DataFrame, key: str, order_by: list[str] |
     if order_by:
         updates = latest_by_key(updates, key, order_by).select(*updates.columns)
     upd = saved(updates.select(*base.columns), "updates")
+    repeated = None if order_by else upd.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"{repeated['count']} updates of key {repeated[key]!r}; name the columns that order them")
     kept = base.join(upd.select(key), key, "left_anti")
     return kept.unionByName(upd)
 
 
-def delete_where(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Remove the rows for which the predicate is TRUE; FALSE and NULL stay."""
+def delete_where(df: DataFrame, predicate: Column | str, partition: str | None = None) -> DataFrame:
+    """Remove the rows for which the predicate is TRUE, in one named partition or in all; FALSE and NULL stay."""
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    if partition is not None:
+        cond = cond & (F.col("partition") == partition)
     return df.where(~F.coalesce(cond, F.lit(False)))
 
 

@@ -1,13 +1,16 @@
 """Exact nearest-neighbour search and pairwise distances over float vectors.
 
-Plan shape: queries and candidates meet in blocks of bounded size (see
-``grid``); each block scores its pairs with BLAS and keeps its own best k per
-query, and a window over (query, score, key) picks the global top k. Keys may
-be integers or strings.
+Plan shape: queries of bounded size are sent to the tasks that read the
+candidates, so no candidate vector is moved; each task scores its rows with BLAS
+and keeps its own best k per query, and a window over (query, score, key) picks
+the global top k. Where the queries are a large table themselves, both sides meet
+in blocks of bounded size instead (see ``grid``). Keys may be integers or strings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +24,9 @@ from vecframe.operators.grid import in_blocks, rows_per_block
 METRICS = ("L2", "IP", "COSINE")
 # Rows on each side of a block whose pairs may all be returned.
 _PAIR_ROWS = 1024
+# Candidates scored at a time, and hits that a task holds before it reduces them to the best.
+_SCORED_ROWS = 4096
+_HELD_HITS = 1 << 17
 # The window keeps a per-partition limit below Spark's WindowGroupLimit threshold.
 _WINDOW_LIMIT_MAX = 1000
 
@@ -58,23 +64,29 @@ def knn_join(
     group: tuple[str, str] | None = None,
     exclude_self: bool = False,
     result_key: str | None = None,
+    predicate: Column | str | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Exact top-k candidates for every query row.
 
     ``k`` is a number or the name of an integer column of ``queries``.
+    ``predicate`` keeps only candidates for which it is true, before ranking.
     ``group=(candidate_col, query_col)`` restricts each query to candidates
     whose column equals the query's (exact text, NULL matches nothing); the
     restriction applies before ranking. ``exclude_self`` drops the candidate
     whose key equals the query key. Queries whose vector is NULL or not ``dim``
     long, and candidates likewise, take no part.
 
-    Returns (query_key, rank, key, score) with rank from 1, best first and
-    ties on ascending key; ``result_key`` renames the candidate key column.
+    Returns (query_key, rank, key, score) and the candidate ``fields``, with rank
+    from 1, best first and ties on ascending key; ``result_key`` renames the
+    candidate key column.
     """
-    metric = check_metric(metric)
+    metric, fields = check_metric(metric), list(fields or [])
     out_key = result_key or key
     if dim < 1:
         raise ValueError("dim must be positive")
+    if predicate is not None:
+        candidates = candidates.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
     kcol = F.col(k).cast("int") if isinstance(k, str) else F.lit(int(k))
     qcols = [_key(queries, query_key).alias("qid"), kcol.alias("k"), F.col(query_field).alias("qvec")]
     ccols = [_key(candidates, key).alias("cid"), F.col(field).alias("cvec")]
@@ -84,60 +96,142 @@ def knn_join(
     q = queries.where(F.size(query_field) == dim).select(*qcols).where(F.col("k") > 0)
     if group:
         q = q.where(F.col("qgroup").isNotNull())
-    # the query side is counted and joined: compute it once
+    # the query side is counted and then sent or joined: compute it once
     q = q.checkpoint(eager=True)
-    cand = candidates.select(*ccols)
-    if group:
-        # only candidates of a group that is asked for are moved
-        cand = cand.join(q.select(F.col("qgroup").alias("cgroup")).distinct(), "cgroup", "left_semi")
     rows = rows_per_block(dim * 8)
-    blocks = in_blocks(q, cand, ["qid"], ["cid"], rows, rows, match=("qgroup", "cgroup") if group else None)
-    schema = StructType([StructField("qid", q.schema["qid"].dataType), StructField("cid", cand.schema["cid"].dataType),
-                         StructField("score", DoubleType()), StructField("k", IntegerType())])
-    local = blocks.applyInArrow(_nearest_in_block(dim, metric, bool(group), exclude_self), schema)
+    nearest = _nearest(dim, metric, bool(group), exclude_self, [f"field_{i}" for i in range(len(fields))])
+    carried = [F.col(c).alias(f"field_{i}") for i, c in enumerate(fields)]
+    if q.count() <= rows:
+        local = _where_read(candidates.select(*ccols, *carried), q, nearest, metric)
+    else:
+        cand = candidates.select(*ccols, *carried)
+        if group:
+            # only candidates of a group that is asked for are moved
+            cand = cand.join(q.select(F.col("qgroup").alias("cgroup")).distinct(), "cgroup", "left_semi")
+        blocks = in_blocks(q, cand, ["qid"], ["cid"], rows, rows, match=("qgroup", "cgroup") if group else None)
+        local = blocks.applyInArrow(lambda left, right: nearest(left)(right), _hit_schema(q, cand))
     return _rank_topk(local, metric, k).select(
-        F.col("qid").alias(query_key), "rank", F.col("cid").alias(out_key), "score")
+        F.col("qid").alias(query_key), "rank", F.col("cid").alias(out_key), "score",
+        *[F.col(f"field_{i}").alias(c) for i, c in enumerate(fields)])
 
 
-def _rank_topk(local: DataFrame, metric: str, k) -> DataFrame:
+def knn_join_masked(
+    candidates: DataFrame,
+    queries: DataFrame,
+    masks: Callable[[pa.Table], Callable[[pa.Table], Callable[[slice], np.ndarray]]],
+    *,
+    key: str,
+    field: str,
+    dim: int,
+    fields: list[str],
+    ties: list[str] | None = None,
+) -> DataFrame:
+    """Exact L2 top-k for queries that each have their own candidates.
+
+    ``queries`` holds qid, k, qvec and what ``masks`` reads. Given the queries,
+    ``masks`` returns a function of a batch of candidates that tells which of them
+    each query may see; pairs are masked before ranking. Queries go to the candidates
+    in slices of bounded size, one pass over the candidates for each slice. Ties go
+    to the lowest key, then to the lowest ``ties`` columns, which are among ``fields``.
+
+    Returns (qid, rank, key, score) and the candidate ``fields``.
+    """
+    q = queries.where((F.size("qvec") == dim) & (F.col("k") > 0)).checkpoint(eager=True)
+    slices = -(-q.count() // rows_per_block(dim * 8)) or 1
+    cand = candidates.select(_key(candidates, key).alias("cid"), F.col(field).alias("cvec"),
+                             *[c for c in candidates.columns if c not in (key, field)], F.col(key).alias(key))
+    nearest = _nearest(dim, "L2", False, False, fields, masks, ties)
+    parts = [_where_read(cand, q.where(F.pmod(F.xxhash64("qid"), F.lit(slices)) == i), nearest, "L2", fields, ties or [])
+             for i in range(slices)]
+    local = parts[0]
+    for part in parts[1:]:
+        local = local.unionByName(part)
+    return _rank_topk(local, "L2", "k", ties or []).select("qid", "rank", F.col("cid").alias(key), "score", *fields)
+
+
+def _hit_schema(q: DataFrame, cand: DataFrame, fields: list[str] | None = None) -> StructType:
+    """Columns of a hit: query, candidate, score, the query's k and carried fields."""
+    carried = [f for f in cand.schema if (f.name in fields if fields is not None else f.name.startswith("field_"))]
+    return StructType([StructField("qid", q.schema["qid"].dataType), StructField("cid", cand.schema["cid"].dataType),
+                       StructField("score", DoubleType()), StructField("k", IntegerType()), *carried])
+
+
+def _where_read(cand: DataFrame, q: DataFrame, nearest, metric: str, fields: list[str] | None = None,
+                ties: list[str] | None = None) -> DataFrame:
+    """The best hits of each task that reads candidates; the caller has checked the size of the queries."""
+    schema = _hit_schema(q, cand, fields)
+    sent = cand.sparkSession.sparkContext.broadcast(q.toArrow())
+    cost = "ascending" if metric == "L2" else "descending"
+    order = [("qid", "ascending"), ("score", cost), *[(c, "ascending") for c in ("cid", *(ties or []))]]
+
+    def best(hits: list[pa.Table]) -> pa.Table:
+        table = pa.concat_tables(hits)
+        table = table.take(pc.sort_indices(table, sort_keys=order))
+        query = pc.rank(table["qid"], tiebreaker="min").to_numpy().astype(np.int64) - 1
+        return table.filter(pa.array(np.arange(len(table)) - query < table["k"].to_numpy()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, held, most = nearest(sent.value), [], _HELD_HITS
+        for batch in batches:
+            for low in range(0, len(batch), _SCORED_ROWS):
+                held.append(score(pa.Table.from_batches([batch.slice(low, _SCORED_ROWS)])))
+            if sum(map(len, held)) > most:
+                held = [best(held)]
+                most = max(_HELD_HITS, 2 * len(held[0]))
+        if held:
+            yield from best(held).select([f.name for f in schema]).to_batches()
+
+    return cand.mapInArrow(search, schema)
+
+
+def _rank_topk(local: DataFrame, metric: str, k, ties: list[str] | None = None) -> DataFrame:
     order = F.col("score").asc() if metric == "L2" else F.col("score").desc()  # IP and COSINE: larger first
-    w = Window.partitionBy("qid").orderBy(order, F.col("cid").asc())
+    w = Window.partitionBy("qid").orderBy(order, F.col("cid").asc(), *(ties or []))
     ranked = local.withColumn("rank", F.row_number().over(w))
     if isinstance(k, int) and k <= _WINDOW_LIMIT_MAX:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked.where(F.col("rank") <= F.col("k")).drop("k")
 
 
-def _nearest_in_block(dim: int, metric: str, grouped: bool, exclude_self: bool):
-    """The best k candidates of one block for each of its queries."""
-    def run(q: pa.Table, c: pa.Table) -> pa.Table:
+def _nearest(dim: int, metric: str, grouped: bool, exclude_self: bool, fields: list[str], masks=None,
+             ties: list[str] | None = None):
+    """A function of the queries that returns one of the candidates: the best k of them for each query."""
+    def prepared(q: pa.Table):
         qmat, ok = K.list_to_matrix(q["qvec"], dim)
         q = q.drop_columns("qvec").filter(pa.array(ok))
-        cmat, ok = K.list_to_matrix(c["cvec"], dim)
-        c = c.drop_columns("cvec").filter(pa.array(ok))
-        if metric == "COSINE":
-            qmat, cmat = K.unit_rows(qmat), K.unit_rows(cmat)
-        # query and candidate keys need a common type only where they are compared
-        qkey, ckey = _codes(q["qid"] if exclude_self else c["cid"].slice(0, 0), c["cid"])
-        qgroup, cgroup = _codes(q["qgroup"], c["cgroup"]) if grouped else (None, None)
-
-        def allowed(start: int, shape: tuple[int, int]) -> np.ndarray:
-            part = slice(start, start + shape[0])
-            mask = np.ones(shape, dtype=bool)
-            if grouped:
-                mask &= qgroup[part, None] == cgroup[None, :]
-            if exclude_self:
-                mask &= qkey[part, None] != ckey[None, :]
-            return mask
-
+        qmat = K.unit_rows(qmat) if metric == "COSINE" else qmat
+        masked = masks(q) if masks else None
         ks = q["k"].to_numpy().astype(np.int64)
-        qi, ci, score = K.topk_pairs(qmat, cmat, int(ks.max(initial=0)), "L2" if metric == "L2" else "IP",
-                                     allowed=allowed if grouped or exclude_self else None, x_keys=ckey)
-        keep = np.arange(len(qi)) - np.searchsorted(qi, qi, side="left") < ks[qi]
-        qi, ci = qi[keep], ci[keep]
-        return pa.table({"qid": q["qid"].take(pa.array(qi)), "cid": c["cid"].take(pa.array(ci)),
-                         "score": pa.array(score[keep], pa.float64()), "k": pa.array(ks[qi], pa.int32())})
-    return run
+
+        def score(c: pa.Table) -> pa.Table:
+            cmat, ok = K.list_to_matrix(c["cvec"], dim)
+            c = c.drop_columns("cvec").filter(pa.array(ok))
+            cmat = K.unit_rows(cmat) if metric == "COSINE" else cmat
+            # query and candidate keys need a common type only where they are compared
+            qkey, ckey = _codes(q["qid"] if exclude_self else c["cid"].slice(0, 0), c["cid"])
+            if ties:
+                ckey[pc.sort_indices(c, sort_keys=[(t, "ascending") for t in ("cid", *ties)]).to_numpy()] = np.arange(len(c))
+            qgroup, cgroup = _codes(q["qgroup"], c["cgroup"]) if grouped else (None, None)
+            passes = masked(c) if masked else None
+
+            def allowed(start: int, shape: tuple[int, int]) -> np.ndarray:
+                part = slice(start, start + shape[0])
+                mask = passes(part) if passes else np.ones(shape, dtype=bool)
+                if grouped:
+                    mask &= qgroup[part, None] == cgroup[None, :]
+                if exclude_self:
+                    mask &= qkey[part, None] != ckey[None, :]
+                return mask
+
+            qi, ci, found = K.topk_pairs(qmat, cmat, int(ks.max(initial=0)), "L2" if metric == "L2" else "IP",
+                                         allowed=allowed if grouped or exclude_self or passes else None, x_keys=ckey)
+            keep = np.arange(len(qi)) - np.searchsorted(qi, qi, side="left") < ks[qi]
+            qi, ci = qi[keep], ci[keep]
+            at = pa.array(ci)
+            return pa.table({"qid": q["qid"].take(pa.array(qi)), "cid": c["cid"].take(at), "score": pa.array(found[keep], pa.float64()),
+                             "k": pa.array(ks[qi], pa.int32()), **{f: c[f].take(at) for f in fields}})
+        return score
+    return prepared
 
 
 def knn_search(
@@ -162,14 +256,10 @@ def knn_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = df.sparkSession
-    base = df if predicate is None else df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
     queries = spark.createDataFrame([(0, vec)], "qid long, qvec array<double>")
-    hits = knn_join(base, queries, key=key, field=field, query_key="qid", query_field="qvec",
-                    k=k, dim=dim, metric=metric)
-    out = hits.select("rank", F.col(key), "score")
-    if fields:
-        out = out.join(base.select(key, *fields), key, "inner")
-    return out.select("rank", key, "score", *(fields or []))
+    hits = knn_join(df, queries, key=key, field=field, query_key="qid", query_field="qvec",
+                    k=k, dim=dim, metric=metric, predicate=predicate, fields=fields)
+    return hits.select("rank", key, "score", *(fields or []))
 
 
 def pair_join(

@@ -52,9 +52,14 @@ REFERENCE_SQL = {
     "feed_partition_scan": "feed_partition_high_claps.sql",
     "article_knn_exact": "exact_l2_topk_per_request.sql",
     "streaming_knn_answers": "exact_l2_topk_per_request.sql",
+    "book_replica_stream": "books_complete_on_all_channels.sql",
     "article_ip_knn": "inner_product_topk_per_request.sql",
     "article_cosine_knn": "cosine_topk_per_request.sql",
     "filtered_knn_by_publication": "same_publication_l2_topk.sql",
+    "feed_partition_delete": "partitions_without_low_clap_feed_rows.sql",
+    "collection_compaction": "folders_after_deletes_and_compaction.sql",
+    "request_options_search": "filtered_partition_l2_topk.sql",
+    "time_travel_search": "l2_topk_among_live_articles.sql",
     "request_article_lookup": "referenced_articles.sql",
     "single_vector_filtered_search": "ten_nearest_high_claps.sql",
     "request_pair_distances": "request_vector_pair_distances.sql",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vecframe.operators.write import collection_create
 from vecframe.runtime import run_path, table
 from vecframe.schema import ARTICLE_FIELDS
+from vecframe.streaming import channels as C
 from vecframe.streaming import jobs as S
 
 
@@ -38,3 +39,12 @@ def streaming_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = S.file_stream(spark, f"{data_dir}/search_requests.parquet")
     S.knn_answer_stream(stream, table(spark, data_dir, "articles"), f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink").select("request_id", "rank", "id", "score")
+
+
+def book_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books collection replicated from its channels, complete on each of them up to ``as_of``."""
+    base = run_path(spark, "book-replica")
+    stream = S.file_stream(spark, f"{data_dir}/book_messages.parquet")
+    channels = table(spark, data_dir, "book_messages").select("channel").distinct()
+    C.replica_stream(stream, channels, "book_id", f"{base}/sink", f"{base}/checkpoint")
+    return C.replica_state(spark, "book_id", f"{base}/sink").select("book_id", "ts", "book_intro", "book_title", "as_of")
