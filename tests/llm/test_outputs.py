@@ -118,3 +118,46 @@ def test_mix_comes_near_its_targets(documents):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def _direct_targets(words):
+    """Targets by source: weights 5, 2, 1 in order, none above twice its source, the excess shared again."""
+    names = sorted(words, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    target, left, open_ = {}, 1.5 * sum(words.values()), set(names)
+    while open_:
+        share = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if weight[s] * share >= 2 * words[s]}
+        for s in full or open_:
+            target[s] = 2.0 * words[s] if full else weight[s] * share
+        left -= sum(2 * words[s] for s in full)
+        open_ = open_ - full if full else set()
+    return target
+
+
+def test_rates_match_a_direct_solver(documents):
+    from vecframe.llm.source_mix import _balanced
+    rng = random.Random(11)
+    sizes = [int(rng.paretovariate(1.1) * 20) for _ in range(400)]
+    sources = {i: [None, "a", "b", "c", "d"][i % 5] for i in range(400)}
+    docs = documents(["w " * n for n in sizes], sources)
+    words = {s: sum(n for i, n in enumerate(sizes) if sources[i] == s) for s in set(sources.values())}
+    target = _direct_targets(words)
+    solved = {r.of[1:] or None: r for r in _balanced(docs.select("source", F.size(F.split(F.trim("text"), " ")).cast("long").alias("size"))).collect()}
+    tilted = 0
+    for s, r in solved.items():
+        assert abs(r.target - target[s]) < 1e-6 * target[s]
+        own = np.array([n for i, n in enumerate(sizes) if sources[i] == s], float)
+        if r.tilt is not None:
+            x = np.sqrt(own / own.mean())
+            low, high = -50.0, 50.0
+            for _ in range(200):
+                middle = (low + high) / 2
+                low, high = (middle, high) if (own * 2 / (1 + np.exp(-middle * x))).sum() < target[s] else (low, middle)
+            assert abs(r.tilt - low) < 1e-4
+            tilted += 1
+        else:
+            assert target[s] == 2 * words[s]
+    assert tilted >= 2
+    rows = mix_sources(docs).collect()
+    assert rows and sorted(map(tuple, rows)) == sorted(map(tuple, mix_sources(docs).collect()))

@@ -1,15 +1,16 @@
 """Mixing sources to target weights by entropy balancing, in Spark expressions only.
 
 Among all ways to repeat or leave out documents that give each source its target
-number of words, the one closest to the corpus in relative entropy, counted over
-words, is taken. Its dual is convex with one multiplier per source, and every
-document of the source gets the rate exp(multiplier). Newton's method finds the
-multipliers; sums over a source's documents are its size times the rate, so they
-are taken once, in parallel.
-
-Rates become whole copies. A source's largest documents are rounded one after
-another, each making up for what those before took too much or too little; the
-rest, all smaller, share what is left at one rate, rounded by a hash of the id.
+number of words, the one closest to the corpus in relative entropy is taken. Its dual
+is convex with one multiplier per source: the odds of a document's rate are tilted by
+exp(multiplier * x), where x grows with the square root of its length. That lies between
+counting documents, which would drop long texts first, and counting words, which would
+treat all alike. Newton's method finds the multipliers; each step is one
+aggregation over the documents, grouped by source and length.
+
+Rates become whole copies by a draw that depends on the document alone. What a
+source then has too much or too little is made up by the short documents whose
+draws came closest to the other outcome, found by counting words in fine steps.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ WEIGHTS = (5, 2, 1)
 TOTAL = 1.5
 #: Most copies of a document, and so of a source.
 MOST = 2
-#: Documents of a source that are rounded one after another.
-LARGEST = 4096
-_NEWTON_STEPS = 80
+#: Relative error of a source's expected words at which Newton's method ends, and its most steps.
+TOLERANCE, NEWTON_STEPS = 1e-6, 60
+#: Steps into which draws are cut to count words, twice.
+_STEPS = 4096
+#: Documents that make up for the rest are at most this share of it.
+_SHORT = 1 / 16
 
 
 def word_count(text: Column) -> Column:
@@ -60,28 +64,59 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total:
                          F.when(F.col("full"), F.col("most")).otherwise(F.col("weight") * share).alias("target"))
 
 
-def _rate(size: Column, target: Column) -> Column:
-    """exp of the multiplier at which the dual of one source is largest; 0 where there is nothing to take."""
-    def step(multiplier: Column, _: Column) -> Column:
-        taken = size * F.exp(multiplier)
-        return multiplier + (target - taken) / taken
-
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when((size > 0) & (target > 0), F.least(F.exp(solved), F.lit(float(MOST)))).otherwise(0.0)
-
-
-def _round_in_turn(documents: Column, rate: Column) -> Column:
-    """(owed, copies): copies of each document in order, and the words still owed after the last."""
-    start = F.struct(F.lit(0.0).alias("owed"), F.expr("cast(array() as array<bigint>)").alias("copies"))
-
-    def add(state: Column, document: Column) -> Column:
-        size = document["size"]
-        due = state["owed"] + rate * size
-        copies = F.when(size > 0, F.least(F.greatest(F.round(due / size), F.lit(0.0)), F.lit(float(MOST)))).otherwise(0.0)
-        return F.struct((due - copies * size).alias("owed"),
-                        F.concat(state["copies"], F.array(copies.cast("bigint"))).alias("copies"))
-
-    return F.aggregate(documents, start, add)
+def _length(size: Column, source_size: Column, n_docs: Column) -> Column:
+    """The length of a document as the multiplier sees it: the square root of its size over its source's mean."""
+    return F.sqrt(size * n_docs / source_size)
+
+
+def _rate(tilt: Column, length: Column) -> Column:
+    return MOST / (1 + F.exp(-tilt * length))
+
+
+def _balanced(sizes: DataFrame) -> DataFrame:
+    """(of, source_size, target, n_docs, tilt) for each source with words; ``tilt`` is null where all of it is taken MOST times."""
+    targets = source_targets(sizes).withColumn("of", _source_key(F.col("source"))).drop("source")
+    lengths = saved(sizes.where("size > 0").groupBy(_source_key(F.col("source")).alias("of"), "size").agg(F.count("*").alias("n")), "lengths")
+    sources = lengths.groupBy("of").agg(F.sum("n").alias("n_docs")).join(targets, "of")
+    share = F.col("target") / (MOST * F.col("source_size"))
+    all_taken = share > 1 - 1e-9
+    limit = F.lit(1e6)
+    state = saved(sources.select("*", F.when(~all_taken, F.log(share / (1 - share))).alias("tilt"), (-limit).alias("low"), limit.alias("high")),
+                  "multipliers")
+    for _ in range(NEWTON_STEPS):
+        length = _length(F.col("size"), F.col("source_size"), F.col("n_docs"))
+        rate, words = _rate(F.col("tilt"), length), F.col("n") * F.col("size")
+        sums = (lengths.join(state, "of").groupBy(*state.columns)
+                .agg(F.sum(words * rate).alias("taken"), F.sum(words * rate * (1 - rate / MOST) * length).alias("slope")))
+        error = F.col("taken") - F.col("target")
+        low, high = F.when(error < 0, F.col("tilt")).otherwise(F.col("low")), F.when(error > 0, F.col("tilt")).otherwise(F.col("high"))
+        newton = F.col("tilt") - error / F.nullif(F.col("slope"), F.lit(0.0))
+        # a step that leaves the range that holds the solution is replaced by the middle of it
+        sums = sums.select(*[c for c in state.columns if c not in ("tilt", "low", "high")], F.abs(error / F.col("target")).alias("error"),
+                           low.alias("low"), high.alias("high"), F.col("tilt").alias("before"),
+                           F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2).alias("next"))
+        sums = saved(sums, "newton-step")
+        done = F.coalesce(F.col("error") <= TOLERANCE, F.lit(True))
+        state = sums.select(*[c for c in state.columns if c not in ("tilt", "low", "high")],
+                            F.when(done, F.col("before")).otherwise(F.col("next")).alias("tilt"), "low", "high").select(*state.columns)
+        if sums.where(~done).isEmpty():
+            break
+    # sums of doubles differ in their last digits from run to run
+    return saved(state.select("of", "n_docs", "source_size", "target", F.round("tilt", 6).alias("tilt")), "balanced-sources")
+
+
+def _source_key(source: Column) -> Column:
+    """A source as a text that is never null."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
+def _edge(rows: DataFrame, step: str) -> DataFrame:
+    """(of, edge, before): the first step at which the words of a source exceed ``owed``, and the words of the steps before it."""
+    words = rows.groupBy("of", "owed", step).agg(F.sum("size").alias("words"))
+    words = words.withColumn("so_far", F.sum("words").over(Window.partitionBy("of").orderBy(step)))
+    over = F.col("so_far") > F.col("owed")
+    return words.groupBy("of").agg(F.coalesce(F.min(F.when(over, F.col(step))), F.lit(_STEPS)).alias("edge"),
+                                   F.coalesce(F.max(F.when(~over, F.col("so_far"))), F.lit(0)).alias("before"))
 
 
 def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
@@ -89,36 +124,39 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
 
     ``size`` counts words and ``copies`` is 0, 1 or 2. Null ids and sources are
     values of their own; null and empty texts have size 0 and are not taken;
-    repeated rows are documents of their own. The same input gives the same mix.
+    repeated rows are documents of their own, drawn alike. The same input gives the same mix.
     """
     sizes = saved(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(source).alias("source"),
-                              word_count(F.col(text)).alias("size"), F.xxhash64(F.col(text)).alias("text_key"))
-                  .withColumn("row_no", F.monotonically_increasing_id()), "document-sizes")
-    rates = saved(source_targets(sizes).withColumn("rate", _rate(F.col("source_size"), F.col("target"))), "source-rates")
-    order = F.struct((-F.col("size")).alias("less"), F.xxhash64("doc_id", "text_key").alias("draw"), "row_no")
-    ranked = sizes.withColumn("place", order)
-    large = ranked.withColumn("n", F.row_number().over(Window.partitionBy("source").orderBy("place"))).where(
-        F.col("n") <= LARGEST)
-    named = F.struct("place", "size", "doc_id", "text_key").alias("document")
-    groups = (large.select("source", named).groupBy("source").agg(F.array_sort(F.collect_list("document")).alias("documents"))
-              .withColumnRenamed("source", "of").join(rates, F.expr("of <=> source")).drop("of")
-              .withColumn("rounded", _round_in_turn(F.col("documents"), F.col("rate"))))
-    groups = saved(groups, "largest-documents")
-    columns = ("doc_id", "text_key", "size", "source", "source_size", "target", "copies")
-    first = (groups.select("source", "source_size", "target",
-                           F.explode(F.arrays_zip("documents", F.col("rounded.copies").alias("copies"))).alias("one"))
-             .select("source", "source_size", "target", "one.documents.*", "one.copies").select(*columns))
-    taken = F.aggregate("documents", F.lit(0).cast("long"), lambda n, d: n + d["size"])
-    rest_size = F.col("source_size") - taken
-    left = groups.select(F.col("source").alias("of"), "source_size", "target",
-                         F.element_at("documents", -1)["place"].alias("last"),
-                         F.when(rest_size > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(MOST)), (
-                             F.col("rate") * rest_size + F.col("rounded.owed")) / rest_size))).otherwise(0.0).alias("rest_rate"))
-    draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("copies")), F.lit(1 << 40)) / float(1 << 40)
-    others = (ranked.join(left, F.expr("source <=> of and place > last"))
-              .withColumn("copies", F.when(F.col("size") > 0, F.floor("rest_rate") + (
-                  draw < F.col("rest_rate") - F.floor("rest_rate")).cast("long")).otherwise(0)))
-    return first.unionByName(others.select(*columns))
+                              word_count(F.col(text)).alias("size"), F.xxhash64(F.col(text)).alias("text_key")), "document-sizes")
+    sources = _balanced(sizes)
+    unit = float(1 << 40)
+    drawn = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("copies")), F.lit(1 << 40)) / unit
+    rate = F.when(F.col("tilt").isNull(), F.lit(float(MOST))).otherwise(
+        _rate(F.col("tilt"), _length(F.col("size"), F.col("source_size"), F.col("n_docs"))))
+    rows = (sizes.where("size > 0").withColumn("of", _source_key(F.col("source"))).join(sources, "of")
+            .withColumn("drawn", F.when(F.col("tilt").isNull(), F.lit(float(MOST))).otherwise(rate + drawn)))
+    rows = saved(rows.select("of", "doc_id", "text_key", "size", "source", "source_size", "target", "drawn",
+                             F.least(F.floor("drawn"), F.lit(MOST)).cast("long").alias("copies")), "drawn-copies")
+
+    owed = rows.groupBy("of").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
+    part = F.col("drawn") - F.floor("drawn")
+    more = F.col("missing") > 0
+    place = F.when(more, 1 - part).otherwise(part) * _STEPS
+    able = F.when(more, F.col("copies") < MOST).otherwise(F.col("copies") > 0) & (F.col("size") <= F.abs("missing") * _SHORT)
+    rows = (rows.join(owed, "of").withColumn("owed", F.abs("missing")).withColumn("able", able)
+            .withColumn("step", F.least(F.floor(place), F.lit(_STEPS - 1)))
+            .withColumn("fine", F.least(F.floor((place - F.floor(place)) * _STEPS), F.lit(_STEPS - 1))))
+    first = saved(_edge(rows.where("able"), "step"), "coarse-edges")
+    inside = rows.where("able").join(first, "of").where("step = edge").withColumn("owed", F.col("owed") - F.col("before")).drop("edge", "before")
+    second = saved(_edge(inside, "fine").select("of", F.col("edge").alias("fine_edge")), "fine-edges")
+    changed = F.coalesce(F.col("able") & ((F.col("step") < F.col("edge")) | ((F.col("step") == F.col("edge")) & (F.col("fine") < F.col("fine_edge")))),
+                         F.lit(False))
+    copies = F.col("copies") + F.when(~changed, 0).when(more, 1).otherwise(-1)
+    columns = ("doc_id", "text_key", "size", "source", "source_size", "target")
+    taken = rows.join(first, "of", "left").join(second, "of", "left").select(*columns, copies.cast("long").alias("copies"))
+    targets = source_targets(sizes).withColumn("of", _source_key(F.col("source"))).drop("source")
+    empty = sizes.where("size = 0").withColumn("of", _source_key(F.col("source"))).join(targets, "of")
+    return taken.unionByName(empty.select(*columns, F.lit(0).cast("long").alias("copies")))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
@@ -127,7 +165,11 @@ def mixture_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with all their columns."""
+    """The documents of the mix, each as often as it is taken, with all their columns.
+
+    Null and empty texts are left out. Rows equal in id, text and source count as one
+    document that is taken as often as all of them together.
+    """
     copies = (mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"),
                                                            F.col("source").alias("of")).agg(F.sum("copies").alias("copies")))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source"),
