@@ -138,7 +138,7 @@ def _direct_targets(words):
 def test_rates_match_a_direct_solver(documents):
     from vecframe.llm.source_mix import _balanced
     rng = random.Random(11)
-    sizes = [int(rng.paretovariate(1.1) * 20) for _ in range(400)]
+    sizes = [int(rng.lognormvariate(3.5, 0.8)) + 1 for _ in range(400)]
     sources = {i: [None, "a", "b", "c", "d"][i % 5] for i in range(400)}
     docs = documents(["w " * n for n in sizes], sources)
     words = {s: sum(n for i, n in enumerate(sizes) if sources[i] == s) for s in set(sources.values())}

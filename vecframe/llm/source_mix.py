@@ -9,8 +9,9 @@ treat all alike. Newton's method finds the multipliers; each step is one
 aggregation over the documents, grouped by source and length.
 
 Rates become whole copies by a draw that depends on the document alone. What a
-source then has too much or too little is made up by the short documents whose
-draws came closest to the other outcome, found by counting words in fine steps.
+source then has too much or too little is made up by the documents whose draws came
+closest to the other outcome, found by counting words in fine steps; what is left
+after that, by shorter ones, and so on.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ MOST = 2
 TOLERANCE, NEWTON_STEPS = 1e-6, 60
 #: Steps into which draws are cut to count words, twice.
 _STEPS = 4096
-#: Documents that make up for the rest are at most this share of it.
-_SHORT = 1 / 16
+#: How often the rest is made up for by documents that are no longer than it.
+_CORRECTIONS = 5
 
 
 def word_count(text: Column) -> Column:
@@ -119,6 +120,26 @@ def _edge(rows: DataFrame, step: str) -> DataFrame:
                                    F.coalesce(F.max(F.when(~over, F.col("so_far"))), F.lit(0)).alias("before"))
 
 
+def _corrected(rows: DataFrame) -> DataFrame:
+    """The rows with one copy more or less of some documents, which brings each source nearer to its target."""
+    owed = rows.groupBy("of").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
+    part, more = F.col("drawn") - F.floor("drawn"), F.col("missing") > 0
+    place = F.when(more, 1 - part).otherwise(part) * _STEPS
+    able = ~F.col("changed") & F.when(more, F.col("copies") < MOST).otherwise(F.col("copies") > 0) & (F.col("size") <= F.abs("missing"))
+    placed = (rows.join(owed, "of").withColumn("owed", F.abs("missing")).withColumn("able", able)
+              .withColumn("step", F.least(F.floor(place), F.lit(_STEPS - 1)))
+              .withColumn("fine", F.least(F.floor((place - F.floor(place)) * _STEPS), F.lit(_STEPS - 1))))
+    coarse = saved(_edge(placed.where("able"), "step"), "coarse-edges")
+    inside = placed.where("able").join(coarse, "of").where("step = edge").withColumn("owed", F.col("owed") - F.col("before"))
+    fine = saved(_edge(inside.drop("edge", "before"), "fine").select("of", F.col("edge").alias("fine_edge")), "fine-edges")
+    before_edge = (F.col("step") < F.col("edge")) | ((F.col("step") == F.col("edge")) & (F.col("fine") < F.col("fine_edge")))
+    changed = F.coalesce(F.col("able") & before_edge, F.lit(False))
+    copies = F.col("copies") + F.when(~changed, 0).when(more, 1).otherwise(-1)
+    return (placed.join(coarse, "of", "left").join(fine, "of", "left")
+            .select(*[c for c in rows.columns if c not in ("copies", "changed")], copies.cast("long").alias("copies"),
+                    (F.col("changed") | changed).alias("changed")))
+
+
 def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """(doc_id, text_key, size, source, source_size, target, copies) for every document.
 
@@ -136,27 +157,14 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
     rows = (sizes.where("size > 0").withColumn("of", _source_key(F.col("source"))).join(sources, "of")
             .withColumn("drawn", F.when(F.col("tilt").isNull(), F.lit(float(MOST))).otherwise(rate + drawn)))
     rows = saved(rows.select("of", "doc_id", "text_key", "size", "source", "source_size", "target", "drawn",
-                             F.least(F.floor("drawn"), F.lit(MOST)).cast("long").alias("copies")), "drawn-copies")
+                             F.least(F.floor("drawn"), F.lit(MOST)).cast("long").alias("copies"), F.lit(False).alias("changed")), "drawn-copies")
 
-    owed = rows.groupBy("of").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
-    part = F.col("drawn") - F.floor("drawn")
-    more = F.col("missing") > 0
-    place = F.when(more, 1 - part).otherwise(part) * _STEPS
-    able = F.when(more, F.col("copies") < MOST).otherwise(F.col("copies") > 0) & (F.col("size") <= F.abs("missing") * _SHORT)
-    rows = (rows.join(owed, "of").withColumn("owed", F.abs("missing")).withColumn("able", able)
-            .withColumn("step", F.least(F.floor(place), F.lit(_STEPS - 1)))
-            .withColumn("fine", F.least(F.floor((place - F.floor(place)) * _STEPS), F.lit(_STEPS - 1))))
-    first = saved(_edge(rows.where("able"), "step"), "coarse-edges")
-    inside = rows.where("able").join(first, "of").where("step = edge").withColumn("owed", F.col("owed") - F.col("before")).drop("edge", "before")
-    second = saved(_edge(inside, "fine").select("of", F.col("edge").alias("fine_edge")), "fine-edges")
-    changed = F.coalesce(F.col("able") & ((F.col("step") < F.col("edge")) | ((F.col("step") == F.col("edge")) & (F.col("fine") < F.col("fine_edge")))),
-                         F.lit(False))
-    copies = F.col("copies") + F.when(~changed, 0).when(more, 1).otherwise(-1)
-    columns = ("doc_id", "text_key", "size", "source", "source_size", "target")
-    taken = rows.join(first, "of", "left").join(second, "of", "left").select(*columns, copies.cast("long").alias("copies"))
+    for _ in range(_CORRECTIONS):
+        rows = saved(_corrected(rows), "corrected-copies")
+    columns = ("doc_id", "text_key", "size", "source", "source_size", "target", "copies")
     targets = source_targets(sizes).withColumn("of", _source_key(F.col("source"))).drop("source")
     empty = sizes.where("size = 0").withColumn("of", _source_key(F.col("source"))).join(targets, "of")
-    return taken.unionByName(empty.select(*columns, F.lit(0).cast("long").alias("copies")))
+    return rows.select(*columns).unionByName(empty.withColumn("copies", F.lit(0).cast("long")).select(*columns))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
