@@ -33,6 +33,7 @@ PACKED_SHARE = 0.9
 _SEGMENT = ("shard int, segment int, doc_ids array<long>, doc_ends array<long>, n_tokens long, "
             "minima binary, widths binary, exceptions binary, block_starts binary, payload binary")
 
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
