@@ -3,6 +3,9 @@
 import collections
 import random
 
+from pyspark.sql import functions as F
+
+from vecframe.llm import minhash_dedup
 from vecframe.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
 from vecframe.llm.substring_dedup import remove_repeated_passages
 
@@ -36,6 +39,8 @@ def test_repeated_passages_match_brute_force(documents):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(documents(texts)).collect()}
     assert got == want
     assert sum(n > 0 for _, n, _ in want.values()) > 10
+    unnamed = remove_repeated_passages(documents(texts).withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    assert collections.Counter(r[1:] for r in unnamed) == collections.Counter(want.values())
 
 
 def _true_groups(texts):
@@ -61,6 +66,19 @@ def test_near_duplicate_groups_match_brute_force(documents):
     assert sum(not kept for *_, kept in want.values()) > 5
 
 
+def test_large_buckets_meet_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_BYTES", 1000)
+    size = {i: 5000 if i == 7 else 100 for i in range(60)}
+    members = spark.createDataFrame([(i % 2, i, n) for i, n in size.items()], "bucket long, set_id long, n_bytes long")
+    blocks = collections.defaultdict(list)
+    for r in minhash_dedup._blocks(members).collect():
+        blocks[r.block].append((r.set_id, r.side))
+    met = {frozenset((a, b)) for block in blocks.values() for a, s in block for b, t in block
+           if a != b and (s != t or len({side for _, side in block}) == 1)}
+    assert met == {frozenset((a, b)) for a in size for b in size if a < b and a % 2 == b % 2}
+    assert max(sum(size[i] for i, _ in block if i != 7) for block in blocks.values()) < 3000
+
+
 def test_dropping_near_duplicates_keeps_one_of_each_group_and_all_columns(documents):
     texts = _texts()
     docs = documents(texts)

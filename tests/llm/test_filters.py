@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vecframe.llm.decontamination import contaminated_documents, drop_contaminated
 from vecframe.llm.license_scan import NOTICES, known_texts, scan_licenses
 from vecframe.llm.quality import drop_low_quality, quality_verdicts
-from vecframe.llm.url_filter import judge_urls
+from vecframe.llm.url_filter import judge_urls, page_text
 
 
 def test_benchmark_words_are_found_in_place(spark, documents):
@@ -70,10 +70,33 @@ def test_mined_rules_extend_the_list(spark):
 
 def test_hosts_with_digits_get_rules(spark):
     urls = [f"http://news24.example.com/de/{i}" for i in range(50)] + [f"http://town.example.org/fr/{i}" for i in range(50)]
-    urls += ["http://news24.example.info/a", "http://town.example.info/a", "http://other.example.info/a"]
+    urls += ["http://news24.example.com/a", "http://town.example.org/a", "http://other.example.info/a"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     got = {r.host: r.verdict for r in judge_urls(pages).where("rule is null").collect()}
-    assert got == {"news24.example.info": "block", "town.example.info": "allow", "other.example.info": "allow"}
+    assert got == {"news24.example.com": "block", "town.example.org": "allow", "other.example.info": "allow"}
+
+
+def test_judged_sites_of_one_domain_are_told_apart(spark):
+    # made-up sites: a bad one, a good one with a bad folder, and a host of many labels
+    deep = ".".join("abcdefghij") + ".example.com"
+    sites = [("http://pills.example.com/x", "block"), ("http://town.example.com/news", "allow"),
+             ("http://town.example.com/spam", "block"), (f"http://{deep}/x", "block")]
+    judged = spark.createDataFrame([(f"{url}/{i}", verdict) for url, verdict in sites for i in range(40)]
+                                   + [(None, "block"), ("no scheme", "block"), ("http://new.example.com", None)], "url string, verdict string")
+    urls = {"http://pills.example.com/new": "block", "http://town.example.com/new": "allow", "http://town.example.com/spam/new": "block",
+            f"http://{deep}": "block", "http://elsewhere.example.org/": "allow", "http://sub.pills.example.com": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    half = judged.where("url not like '%town.example.com/spam%'").unionByName(judged.where("url like '%town.example.com/spam/1%'"))
+    got = {r.page_id: r.verdict for r in judge_urls(pages, half).collect()}
+    assert [got[i] for i in range(len(urls))] == list(urls.values())
+    assert {r.verdict for r in judge_urls(pages, judged.limit(0)).collect()} == {"allow"}
+
+
+def test_page_text_leaves_out_what_is_not_shown(spark):
+    html = "<style>p{}</style><p>one<!-- <b>no</b> --> two</p><SCRIPT>var t='</p>';</SCRIPT>3 < 4<script>open"
+    pages = spark.createDataFrame([(html,), (None,), ("",)], "html string")
+    assert [r.t and r.t.split() for r in pages.select(page_text(F.col("html")).alias("t")).collect()] == [
+        ["one", "two", "3", "<", "4"], None, ""]
 
 
 def test_licences_are_stated_or_inherited(spark):
@@ -144,6 +167,21 @@ def test_wrapped_headers_and_licence_files_are_known(spark):
                    "j.py": ("MIT", "directory"), "k.py": ("MPL-2.0", "notice")}
 
 
+def test_licence_files_of_a_folder_count_together(spark):
+    # licences as they stand in real folders; the code is made up
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in (resources.files("vecframe.llm") / "licenses").iterdir()}
+    files = {"LICENSE": full["MIT"], "a/LICENSE-APACHE": full["Apache-2.0"], "a/x.py": "x", "b/COPYING": full["GPL-3.0"],
+             "b/COPYING.LESSER": full["LGPL-3.0"], "b/x.py": "x", "c/LICENSE-MIT": full["MIT"], "c/LICENSE-APACHE": full["Apache-2.0"],
+             "c/x.py": "x", "d/UNLICENSE": full["Unlicense"], "d/x.py": "x", "e/license.py": "print('license')", "e/x.py": "x",
+             "f/bundle.txt": _CODE * 9 + "\n\n" + full["MPL-2.0"] + "\n\n" + _CODE * 9,
+             "g/x.txt": "This part is not licensed under the Apache License, Version 2.0."}
+    docs = spark.createDataFrame(list(enumerate(files.items())), "doc_id long, file struct<path: string, text: string>")
+    got = {r.path: r.license for r in scan_licenses(docs.select("doc_id", "file.*")).collect()}
+    assert {path: got[path] for path in files if path[-2:] in ("py", "xt")} == {
+        "a/x.py": "Apache-2.0", "b/x.py": "LGPL-3.0", "c/x.py": "Apache-2.0 AND MIT", "d/x.py": "Unlicense", "e/license.py": "MIT",
+        "e/x.py": "MIT", "f/bundle.txt": "MPL-2.0", "g/x.txt": "MIT"}
+
+
 def test_every_full_text_is_closest_to_its_own_licence(spark):
     texts = known_texts()[len(NOTICES):]
     docs = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(texts)], "doc_id long, path string, text string")

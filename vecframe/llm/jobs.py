@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecframe.llm import (decontamination, minhash_dedup, ngram_join, quality, source_mix, substring_dedup, token_alignment, token_counts,
                           token_files, url_filter)
@@ -21,8 +22,12 @@ def encoded_corpus(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL may be used, by listed and mined rules."""
-    return url_filter.judge_urls(table(spark, data_dir, "pages"))
+    """Whether each page's URL may be used, by listed rules and rules mined from the quality of the pages' texts."""
+    pages = table(spark, data_dir, "pages")
+    weights = quality.train_quality_model(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    texts = pages.where("html is not null").select("url", url_filter.page_text(F.col("html")).alias("text"))
+    judged = quality.judge_quality(texts, weights).select("row.url", F.when(F.col("kept"), "allow").otherwise("block").alias("verdict"))
+    return url_filter.judge_urls(pages, judged)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

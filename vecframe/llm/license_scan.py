@@ -4,12 +4,14 @@ Whole texts, runs of paragraphs (a header block, say) and single lines are compa
 with full licence texts, standard headers and short notices by the cosine of their
 TF-IDF vectors; a word's rarity is that among all files. SPDX tags are read as they
 are. A file without a notice of its own takes the licence of the licence file in its
-directory, or else in the nearest directory above. Only Spark expressions are used.
+directory, or else in the nearest directory above; several licences there all apply. Only Spark expressions are used.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,28 +61,41 @@ VARIANTS = (
                                    ("Share Adapted Material", "Share Adapted Material for NonCommercial purposes only"))),
 )
 #: A text, paragraph or line with none of these is not a notice.
-CUES = r"(?i)licen[sc]e|permission is hereby|redistribution and use|creative commons"
+CUES = r"(?i)licen[sc]e|unencumbered software|permission is hereby|redistribution and use|creative commons"
 SPDX_TAG = (r"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9.+-]*[A-Za-z0-9+][)]*"
             r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[A-Za-z0-9.+-]*[A-Za-z0-9+][)]*)*)")
 #: Lines without letters and digits part paragraphs, in comments too, and so does the end of a comment.
 PARAGRAPH_END = r"(?:\n[^\p{L}\p{N}\n]*\n|\*/|-->)[^\p{L}\p{N}]*"
 _MARK = r"[ \t]*(?:#|//|;|--|%)"
 COMMENT_END = rf"(?m)^({_MARK}.*)\n(?!{_MARK})"
-#: Most paragraphs of a notice inside a longer text; the BSD licence has five.
-LONGEST = 5
+#: Paragraphs of headers and short licences inside a longer text; longer licences are found by their first words.
+SHORT = 5
+#: What is said not to be licensed in some way; licences themselves say so of rights "under this" licence.
+DENIED = r"(?i)\b(?:not|never|no longer)\s+licen[sc]ed\s+under\s+(?!this\b)"
 MIN_COSINE = 0.7
-LICENSE_FILE = r"(?i)^(licen[sc]e|copying)([.][a-z]+)?$"
+#: LICENSE, COPYING.LESSER, LICENSE-MIT.txt, UNLICENSE and the like, but no source code.
+LICENSE_FILE = (r"(?i)^(?!.*[.](?:py|js|ts|c|h|cc|cpp|java|go|rs|rb|sh|json|ya?ml|xml)$)"
+                r"(?:[a-z0-9.]+-)?(?:(?:un)?licen[sc]es?|copying)(?:[-_.][a-z0-9.+_-]+)?$")
+
+
+def _full_texts() -> dict[str, tuple[str, int]]:
+    """Text and number of paragraphs of each licence that is known in full."""
+    full = {}
+    for file in (resources.files("vecframe.llm") / "licenses").iterdir():
+        text = file.read_text(encoding="utf-8")
+        worded = groupby(text.splitlines(), lambda line: any(c.isalnum() for c in line))
+        full[file.name.removesuffix(".txt")] = " ".join(text.split()), sum(has_words for has_words, _ in worded)
+    for name, other, changes in VARIANTS:
+        text, paragraphs = full[other]
+        for old, new in changes:
+            text = text.replace(old, new)
+        full[name] = text, paragraphs
+    return full
 
 
 def known_texts() -> list[tuple[str, str]]:
     """(SPDX identifier, text) of all notices, headers and full licence texts."""
-    folder = resources.files("vecframe.llm") / "licenses"
-    full = {f.name.removesuffix(".txt"): " ".join(f.read_text(encoding="utf-8").split()) for f in folder.iterdir()}
-    for name, other, changes in VARIANTS:
-        full[name] = full[other]
-        for old, new in changes:
-            full[name] = full[name].replace(old, new)
-    return [*NOTICES, *sorted(full.items())]
+    return [*NOTICES, *sorted((name, text) for name, (text, _) in _full_texts().items())]
 
 
 def _words(text: Column) -> Column:
@@ -122,13 +137,34 @@ def notice_licenses(notices: DataFrame, rarity: DataFrame, unseen: float) -> Dat
 
 def _notices(text: Column) -> Column:
     """Distinct (whole, text) of the parts of a text that may be notices: all of it, runs of paragraphs, and lines."""
+    long = [(known, n) for known, n in _full_texts().values() if n > SHORT]
+    openings = {r"[^\p{L}\p{N}]+".join(re.findall(r"\w+", known)[:3]) for known, _ in long}
+    opening = rf"(?i)^[^\p{{L}}\p{{N}}]*(?:{'|'.join(sorted(openings))})\b"
+    none = F.array().cast("array<int>")
+    short_runs, long_runs = (F.array(*map(F.lit, lengths)) for lengths in (range(1, SHORT + 1), sorted({n for _, n in long})))
+
+    def runs(paragraphs: Column) -> Column:
+        def from_here(paragraph: Column, i: Column) -> Column:
+            lengths = F.concat(F.when(paragraph.rlike(CUES), short_runs).otherwise(none),
+                               F.when(paragraph.rlike(opening), long_runs).otherwise(none))
+            return F.transform(lengths, lambda n: F.array_join(F.slice(paragraphs, i + 1, n), "\n"))
+        return F.flatten(F.transform(paragraphs, from_here))
+
+    # a lambda's argument is computed once, not for each paragraph
     paragraphs = F.split(F.regexp_replace(text, COMMENT_END, "$1\n\n"), PARAGRAPH_END)
-    starts = F.filter(F.sequence(F.lit(1), F.size(paragraphs)), lambda i: F.get(paragraphs, i - 1).rlike(CUES))
-    runs = F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.lit(LONGEST)), lambda n: F.array_join(F.slice(paragraphs, i, n), "\n"))))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(CUES))
-    parts = F.transform(F.array_distinct(F.concat(runs, lines)), lambda t: F.struct(F.lit(False).alias("whole"), t.alias("text")))
-    return F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("text"))), parts)
+    parts = F.array_distinct(F.concat(F.flatten(F.transform(F.array(paragraphs), runs)), lines))
+    parts = F.transform(parts, lambda t: F.struct(F.lit(False).alias("whole"), t.alias("text")))
+    return F.filter(F.concat(F.array(F.struct(F.lit(True).alias("whole"), text.alias("text"))), parts),
+                    lambda part: ~part["text"].rlike(DENIED))
+
+
+def _together(licenses: Column) -> Column:
+    """Several licences as one expression: all apply, as nothing says that one is enough; the LGPL includes its GPL."""
+    own = F.array_sort(F.filter(licenses, lambda name: ~F.array_contains(licenses, F.concat(F.lit("L"), name))))
+    closed = F.transform(own, lambda name: F.when(name.contains(" OR ") & (F.size(own) > 1), F.concat(F.lit("("), name, F.lit(")")))
+                         .otherwise(name))
+    return F.nullif(F.array_join(closed, " AND "), F.lit(""))
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -140,8 +176,10 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key:
     then a known text that the whole file is close to; then the closest notice in it,
     the last in code point order of equal ones. Null and empty texts state nothing, a
     null path has no directory, and repeated rows are judged alike. A licence file with
-    words of its own but no known licence leaves its directory without one. Each input
-    row gives one row.
+    words of its own but no known licence leaves its directory without one, unless another
+    file there has one; several licences are joined by AND. A notice that something is
+    "not licensed under" a licence does not count; other denials are not understood. Each
+    input row gives one row.
     """
     rows = files.select(F.col(key).alias("doc_id"), F.col(path).alias("path"), F.col(text).alias("text"))
     tag = F.regexp_replace(F.regexp_extract("text", SPDX_TAG, 1), r"-only\b|-or-later\b|[+]", "")
@@ -163,7 +201,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key:
     folders = F.split("path", "/")
     folder = F.array_join(F.slice(folders, 1, F.size(folders) - 1), "/")
     covering = (rows.where(F.element_at(folders, -1).rlike(LICENSE_FILE) & F.col("worded"))
-                .groupBy(folder.alias("above")).agg(F.min("stated").alias("inherited")))
+                .groupBy(folder.alias("above")).agg(_together(F.collect_set("stated")).alias("inherited")))
     open_folders = rows.where("stated is null and path is not null").select(folder.alias("folder")).distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))

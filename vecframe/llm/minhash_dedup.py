@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ SIMILAR = 75
 MIN_AGREEING = BANDS * ROWS // 2
 #: Members of a bucket in one part; two parts meet in a block.
 BLOCK = 512
+#: Bytes of text in one part, unless one text is longer.
+BLOCK_BYTES = 8 << 20
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +98,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches[full] = [row.tobytes() for row in sketch]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array(set_id, mask=sizes == 0), pa.array(sizes, pa.int64()),
-                 bands, pa.array(sketches, pa.binary())], ["doc_id", "text_key", "set_id", "n_shingles", "bands", "sketch"])
+                 pc.binary_length(part.column("text")).cast(pa.int64()), bands, pa.array(sketches, pa.binary())],
+                ["doc_id", "text_key", "set_id", "n_shingles", "n_bytes", "bands", "sketch"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,10 +160,12 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _blocks(members: DataFrame) -> DataFrame:
     """Members of each bucket in blocks: a large bucket is split into parts, and each two parts meet in one block.
 
-    Adds ``block``, which holds at most about twice BLOCK members, and ``side``: members
-    of side 0 are compared with those of side 1, or with each other if all are on side 0.
+    Adds ``block``, which holds at most about twice BLOCK members and BLOCK_BYTES of text
+    (n_bytes), and ``side``: members of side 0 are compared with those of side 1, or with
+    each other if all are on side 0.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_bytes") / BLOCK_BYTES))
+    sizes = members.groupBy("bucket").agg(F.least(parts, F.count("*")).alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
     placed = members.join(sizes, "bucket").withColumn("part", own)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -267,10 +273,11 @@ def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     unsettled = (others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                               F.count("*").alias("n"), F.expr("bit_xor(xxhash64(set_id))").alias("held"))
                  .where("low < high").dropDuplicates(["held", "n"]).select("bucket"))
-    others = saved(others.join(unsettled, "bucket").join(sets.select("set_id", "n_shingles", "sketch"), "set_id"), "unsettled")
-    close = _in_blocks(_blocks(others)).select("block", "side", "bucket", "set_id", "component", "n_shingles", "sketch")
+    others = saved(others.join(unsettled, "bucket").join(sets.select("set_id", "n_shingles", "n_bytes", "sketch"), "set_id"), "unsettled")
+    sketches = _blocks(others.withColumn("n_bytes", F.lit(0)))
+    close = _in_blocks(sketches).select("block", "side", "bucket", "set_id", "component", "n_shingles", "sketch")
     close = saved(close.mapInArrow(_promising, "bucket long, set_id long").distinct(), "close-members")
-    close = close.join(others.select("bucket", "set_id", "component"), ["bucket", "set_id"])
+    close = close.join(others.select("bucket", "set_id", "component", "n_bytes"), ["bucket", "set_id"])
     texts = _set_texts(docs, sets, close.select("set_id").distinct())
     close = _in_blocks(_blocks(close).join(texts, "set_id")).select("block", "side", "set_id", "component", "text")
     more = saved(close.mapInArrow(_links_in_blocks, "a long, b long"), "block-links")
@@ -280,7 +287,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def _grouped_rows(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) for each row of (doc_id, text, text_key); blank texts have no component."""
     described = saved(docs.mapInArrow(
-        _describe, "doc_id long, text_key long, set_id long, n_shingles long, bands array<long>, sketch binary"), "shingle-sets")
+        _describe, "doc_id long, text_key long, set_id long, n_shingles long, n_bytes long, bands array<long>, sketch binary"), "shingle-sets")
     sets = described.where("set_id is not null").dropDuplicates(["set_id"])
     sets = saved(sets, "distinct-sets")
     groups = _linked_sets(docs, sets).withColumnRenamed("node", "set_id")

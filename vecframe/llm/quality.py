@@ -159,7 +159,7 @@ def _measures(texts: pa.Array) -> tuple[Words, dict[str, np.ndarray]]:
         "n_repeat_words": _repeat_words(words)}
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def judge_quality(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text") -> DataFrame:
     """Every document as the struct ``row``, with its measures and the verdict ``kept``.
 
     n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words are counted over
@@ -167,9 +167,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     windows of five, fail the base rules; other documents are kept if the trained
     probability of good quality reaches the threshold. Null, empty and blank texts
     count nothing and fail. Repeated rows are judged alike; each input row gives one row.
+    ``model`` is what train_quality_model returns.
     """
-    weights, intercept = train_quality_model(docs, labels, text, doc_id)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, intercept))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     threshold = float(np.log(KEEP_FROM / (1 - KEEP_FROM)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -196,10 +196,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, the measures, base_failed and kept for every document."""
-    return (judge_quality(docs.select("doc_id", "text"), labels)
+    return (judge_quality(docs.select("doc_id", "text"), train_quality_model(docs, labels))
             .select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are kept, with all their columns."""
-    return judge_quality(docs, labels).where("kept").select("row.*")
+    return judge_quality(docs, train_quality_model(docs, labels)).where("kept").select("row.*")

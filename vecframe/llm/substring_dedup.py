@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.llm.words import PLAIN, Words, find_words, text_slices
@@ -44,7 +44,8 @@ def _pack(batch: pa.RecordBatch, buckets: int, hashes_of: Callable) -> Iterator[
 
     A hash seen once goes with its document. One seen in several places here is
     repeated for certain: it goes to its bucket once, without documents, so that
-    partners elsewhere learn of it, and its own documents travel in a settled row.
+    partners elsewhere learn of it, and its own documents travel in a settled row,
+    which any bucket can send home: the one of its first document spreads these rows.
     """
     keys = batch.column("doc_key").to_numpy(zero_copy_only=False)
     for low, high in text_slices(batch.column("text")):
@@ -76,7 +77,7 @@ def _pack(batch: pa.RecordBatch, buckets: int, hashes_of: Callable) -> Iterator[
                 add(None if group_docs is None else group_docs[take], group[take], int(b), False)
         if len(known):
             here = np.sort(order[many])
-            add(docs[here], hashes[here], int(known[0] % np.uint64(buckets)), True)
+            add(docs[here], hashes[here], int(docs[here[0]] % buckets), True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(out["bucket"], pa.int32()), pa.array(out["docs"], pa.binary()),
              pa.array(out["hashes"], pa.binary()), pa.array(out["settled"], pa.bool_())], list(out))
@@ -163,12 +164,17 @@ def _is_found(packs: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> np.ndar
     return found
 
 
+def _doc_key(doc_id: str, text: str) -> Column:
+    """What a document's found hashes are kept under: its id, or without one a hash of its text."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text)).alias("doc_key")
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = WIDTH) -> DataFrame:
     """(doc_key, found): the hashes of the windows of ``width`` words that start at more than one place in the corpus."""
     if width < PERIOD:
         raise ValueError(f"a passage has at least {PERIOD} words")
     anchor = width - PERIOD + 1
-    texts = docs.select(F.coalesce(F.col(doc_id), F.lit(0)).cast("long").alias("doc_key"), F.col(text).alias("text"))
+    texts = docs.select(_doc_key(doc_id, text), F.col(text).alias("text"))
 
     def anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = find_words(batch.column("text"), PLAIN)
@@ -203,8 +209,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     id stays null. Each input row gives one row; other columns are not read.
     """
     found = saved(repeated_passages(docs, text, doc_id, width), "repeated-passages")
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                       F.coalesce(F.col(doc_id), F.lit(0)).cast("long").alias("doc_key"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), _doc_key(doc_id, text))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
