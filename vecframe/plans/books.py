@@ -34,3 +34,19 @@ def book_title_prefix_lookup(spark: SparkSession, data_dir: str, prefix: str = P
     """Books laid out sorted by title, then every row whose title starts with ``prefix``."""
     laid = write_sorted(table(spark, data_dir, "books"), run_path(spark, "books-by-title"), "book_title")
     return prefix_lookup(laid, "book_title", prefix).select("book_id", "book_title")
+
+
+def book_title_completions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every prefix of a title, the first five titles that begin with it and the number of all such titles.
+
+    Titles are the distinct ones of 1 to 64 characters. Each task keeps its own first
+    titles and counts of a prefix before anything is shuffled, so a prefix that most
+    titles share costs no more than others.
+    """
+    title = F.col("book_title")
+    titles = table(spark, data_dir, "books").select("book_title").where(F.char_length(title).between(1, 64)).distinct()
+    starts = titles.select(title.alias("title"), F.explode(F.sequence(F.lit(1), F.char_length(title))).alias("n"))
+    starts = starts.select(F.expr("substring(title, 1, n)").alias("prefix"), "title")
+    first = starts.withColumn("rank", F.row_number().over(Window.partitionBy("prefix").orderBy("title"))).where(F.col("rank") <= k)
+    matches = starts.groupBy("prefix").agg(F.count("*").alias("matches"))
+    return first.join(matches, "prefix").select("prefix", "rank", "title", "matches")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vecframe.operators.ivf import train_centroids
 from vecframe.operators.mutate import auto_id, delete_where, upsert
 from vecframe.operators.write import PARTITION_COL, collection_create, insert, partition_scan
+from vecframe.plans.reads import configured_read
 from vecframe.runtime import run_path, table
 from vecframe.schema import ARTICLE_COLUMNS, ARTICLE_FIELDS, describe, with_schema
 from vecframe.sources import feed as FD
@@ -111,3 +112,9 @@ def articles_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection_create(kept, run_path(spark, "articles-deleted"), ARTICLE_FIELDS)
 
 
+def named_collection_reload(spark: SparkSession, data_dir: str, name: str = "live_articles") -> DataFrame:
+    """Replace an existing collection by the CSV export, then read it by its name: three fields, claps of 100 or more."""
+    collections = run_path(spark, "collections")
+    collection_create(table(spark, data_dir, "articles"), f"{collections}/{name}", ARTICLE_FIELDS)
+    load_collection(spark, table(spark, data_dir, "article_feed"), f"{collections}/{name}", run_path(spark, "rejected-lines"))
+    return configured_read(spark, collections, {"collection": name, "predicate": "claps >= 100", "fields": " claps, id,publication"})

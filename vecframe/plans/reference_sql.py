@@ -80,6 +80,11 @@ REFERENCE_SQL = {
     "sketch_hamming_knn": "sketch_five_nearest.sql",
     "sketch_pair_distances": "close_sketch_pairs.sql",
     "column_batch_import": "column_file_rows.sql",
+    "book_title_completions": "first_titles_of_every_prefix.sql",
+    "named_collection_reload": "feed_loaded_high_claps.sql",
+    "missing_publication_suggestions": "publication_votes_of_nearest_titles.sql",
+    "string_key_related_entities": "ten_nearest_active_entities.sql",
+    "entity_source_links": "mutually_nearest_codes.sql",
     "bulk_import_upsert": "articles_with_imported_rows.sql",
 }
 
