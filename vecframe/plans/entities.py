@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from vecframe.functions import json as J
 from vecframe.functions.half import float16_vectors
 from vecframe.operators.mutate import fill_defaults, validate_rows
+from vecframe.operators.promote import canonical, frequent_fields, promote, rebuilt
 from vecframe.operators.splits import key_range_split
-from vecframe.runtime import table
+from vecframe.runtime import saved, table
 from vecframe.schema import ENTITY_FIELDS, schema_conform
 
 DECLARED = [f.name for f in ENTITY_FIELDS]
@@ -92,3 +93,21 @@ def string_key_range_splits(spark: SparkSession, data_dir: str, n: int = 8) -> D
     """Equal-count inclusive ranges of the distinct ext_key values, in binary order."""
     keys = entities(spark, data_dir).select("ext_key").where(F.col("ext_key").isNotNull()).distinct()
     return key_range_split(keys, "ext_key", n, count_col="key_count")
+
+
+def entity_attrs_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the entities with the frequent fields of ``attrs`` as typed columns; one row per promoted field.
+
+    The attributes are put together again from the written table and compared with
+    the originals; a difference is an error.
+    """
+    df = entities(spark, data_dir)
+    report = frequent_fields(df, "attrs").checkpoint()
+    # fewer than twice the fields of an average object
+    fields = [(r.field, r.column_type) for r in report.orderBy("field").collect()]
+    written = saved(promote(df, "attrs", fields), "entities-with-columns")
+    before, after = df.select(canonical("attrs").alias("attrs")), written.select(canonical(rebuilt("attrs", fields)).alias("attrs"))
+    lost = before.exceptAll(after).first()
+    if lost is not None:
+        raise ValueError(f"attributes changed on their way through the columns: {lost.attrs}")
+    return report
