@@ -85,6 +85,8 @@ REFERENCE_SQL = {
     "missing_publication_suggestions": "publication_votes_of_nearest_titles.sql",
     "string_key_related_entities": "ten_nearest_active_entities.sql",
     "entity_source_links": "mutually_nearest_codes.sql",
+    "nightly_collection_refresh": "articles_and_lists_after_refresh.sql",
+    "feed_vector_text_roundtrip": "feed_loaded_articles.sql",
     "bulk_import_upsert": "articles_with_imported_rows.sql",
 }
 
