@@ -39,6 +39,19 @@ def test_string_keys_in_many_blocks_match_brute_force(spark, tiny_blocks, shelve
     assert len(got) == len(want) and set(got) == want
 
 
+def test_many_queries_are_sent_in_slices_and_no_vector_is_copied_for_each(spark, tiny_blocks, monkeypatch):
+    def copied(*args, **kwargs):
+        raise AssertionError("both sides were copied for every slice of the other")
+
+    monkeypatch.setattr(search, "in_blocks", copied)
+    # queries that want different numbers of hits, more than a block holds
+    rows = [(k, v, i % 12) for i, (k, v, _) in enumerate(_rows(50, 5))]
+    df = spark.createDataFrame(rows, "k string, v array<float>, n int")
+    hits = search.knn_join(df, df, key="k", field="v", query_key="k", query_field="v", k="n", dim=3, result_key="near", fields=["n"])
+    want = [(k, i + 1, o, d, m) for k, v, n in rows for i, (d, o, m) in enumerate(sorted((_l2(v, w), o, m) for o, w, m in rows)[:n])]
+    assert sorted(tuple(r) for r in hits.select("k", "rank", "near", "score", "n").collect()) == sorted(want)
+
+
 def test_search_filters_before_ranking_and_returns_fields(spark):
     rows = _rows(40, 2)
     df = spark.createDataFrame(rows, "k string, v array<float>, s string")
