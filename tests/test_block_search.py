@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
-from vecframe.operators import bits, grid, search
+from pyspark.sql import functions as F
+
+from vecframe.functions.vectors import with_unit_vector
+from vecframe.operators import bits, cells, grid, search
 
 
 @pytest.fixture()
@@ -70,6 +73,21 @@ def test_every_pair_meets_once(spark, tiny_blocks):
     assert search.pair_join(df.limit(0), df, left_key="k", right_key="k", field="v", dim=3).count() == 0
 
 
+def test_near_pairs_are_found_in_every_slice(spark, monkeypatch):
+    monkeypatch.setattr(cells, "rows_per_block", lambda row_bytes: 7)
+    rows = [(i, v) for i, (_, v, _) in enumerate(_rows(40, 6))]
+    df = spark.createDataFrame(rows, "id long, v array<float>")
+    got = sorted(tuple(r) for r in cells.range_pairs(df, "id", "v", 3, 2.0, ncells=4).collect())
+    assert got == [(a, b, _l2(v, w)) for a, v in rows for b, w in rows if a < b and _l2(v, w) <= 2]
+
+
+def test_length_is_not_computed_for_every_element(spark):
+    df = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0]), (3, None)], "id long, v array<float>")
+    unit = with_unit_vector(df, "v", "v", "length").drop("length").where(F.size("v") == 2)
+    assert "/ sqrt(" not in unit._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert {r["id"]: r["v"] for r in unit.collect()} == {1: [0.6, 0.8], 2: [0.0, 0.0]}
+
+
 def test_sketches_in_many_blocks_match_brute_force(spark, tiny_blocks):
     rng = np.random.default_rng(4)
     # few distinct sketches: most distances tie
