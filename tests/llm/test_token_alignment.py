@@ -4,6 +4,8 @@ import collections
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vecframe.llm import token_alignment
@@ -73,3 +75,15 @@ def test_no_documents_and_repeated_ids(documents, spark, tokenizer_dir):
     rows = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b")], "doc_id long, text string")
     got = alignment_report(rows, *files).collect()
     assert len(got) == 3 and {r.count_sum for r in got} == {6} and align_tokens(rows, *files).first().groups.count(";") == 1
+
+
+def test_links_of_many_documents_are_counted_in_slices(monkeypatch):
+    monkeypatch.setattr(token_alignment, "LINK_BYTES", 80)
+    links = [np.array([[i % 3, 7]] * 5, dtype=np.uint32).tobytes() for i in range(30)]
+    batch = pa.RecordBatch.from_arrays([pa.array(links, pa.binary())], ["links"])
+    parts = [part.to_pydict() for part in token_alignment._counted(iter([batch]))]
+    assert max(sum(part["n"]) for part in parts) <= 10
+    total = collections.Counter()
+    for part in parts:
+        total.update(dict(zip(part["pair"], part["n"])))
+    assert total == {(a << 32) | 7: 50 for a in range(3)}

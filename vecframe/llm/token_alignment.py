@@ -26,6 +26,8 @@ from vecframe.runtime import saved
 REMEMBERED = 1 << 19
 #: A pair of ids is common from this share of all links on, so there are at most as many common pairs.
 COMMON_PAIRS = 1 << 20
+#: Bytes of links that a task counts or looks up at once; each link takes 8.
+LINK_BYTES = 1 << 22
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
@@ -176,8 +178,15 @@ def _pairs(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (ids[::2] << 32) | ids[1::2], offsets // 8
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``LINK_BYTES`` of links."""
     for batch in batches:
+        for low, high in text_slices(batch.column("links"), LINK_BYTES):
+            yield batch.slice(low, high - low)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _link_slices(batches):
         pairs, n = np.unique(_pairs(batch.column("links"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
 
@@ -213,7 +222,7 @@ def alignment_report(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFra
         table = KeyTable()
         table.add(mix(pairs.view(np.uint64)))
         n, best = np.append(n, 0), np.append(best, False)
-        for batch in batches:
+        for batch in _link_slices(batches):
             found, bounds = _pairs(batch.column("links"))
             place = table.find(mix(found.view(np.uint64)))
             sums = [np.concatenate([[0], np.cumsum(x[place])]) for x in (n, best.astype(np.int64))]
