@@ -1,6 +1,9 @@
 """Exact search in blocks: the same answers as brute force, however the rows are cut."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -81,6 +84,22 @@ def test_near_pairs_are_found_in_every_slice(spark, monkeypatch):
     assert got == [(a, b, _l2(v, w)) for a, v in rows for b, w in rows if a < b and _l2(v, w) <= 2]
 
 
+def test_near_pairs_are_searched_with_few_rows_at_once(spark, monkeypatch):
+    def short(rows, dim, read=cells.K.list_to_matrix):
+        if isinstance(rows, pa.Array) and len(rows) > 3:
+            raise AssertionError("too many rows at once")
+        return read(rows, dim)
+
+    kernels = SimpleNamespace(list_to_matrix=short, may_be_within=cells.K.may_be_within, pair_scores=cells.K.pair_scores)
+    monkeypatch.setattr(cells, "K", kernels)
+    monkeypatch.setattr(cells, "_ROWS_READ", 3)
+    monkeypatch.setattr(cells, "_COMPARED", 12)
+    rows = [(i, v) for i, (_, v, _) in enumerate(_rows(80, 7))]
+    df = spark.createDataFrame(rows, "id long, v array<float>").coalesce(1)
+    got = sorted(tuple(r) for r in cells.range_pairs(df, "id", "v", 3, 2.0, ncells=4).collect())
+    assert got == [(a, b, _l2(v, w)) for a, v in rows for b, w in rows if a < b and _l2(v, w) <= 2]
+
+
 def test_length_is_not_computed_for_every_element(spark):
     df = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0]), (3, None)], "id long, v array<float>")
     unit = with_unit_vector(df, "v", "v", "length").drop("length").where(F.size("v") == 2)
