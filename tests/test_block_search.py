@@ -118,3 +118,10 @@ def test_sketches_in_many_blocks_match_brute_force(spark, tiny_blocks):
         want += [(k, b, i + 1, o, c, d) for i, (d, o, c) in enumerate(near[:5])]
     got = [(r[0], bytes(r[1]), r[2], r[3], bytes(r[4]), r[5]) for r in bits.hamming_knn(df, "k", "b", 16, 5).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_unwanted_candidates_are_left_out_before_ranking(spark):
+    cand = spark.createDataFrame([(i, [float(i)]) for i in (1, 2, 3, 3, 4, 5)], "id long, v array<double>")
+    asked = spark.createDataFrame([(0, [1.0], [5, 3, 99]), (1, [1.0], []), (2, [1.0], None)], "q long, w array<double>, seen array<long>")
+    hits = search.knn_join(cand, asked, key="id", field="v", query_key="q", query_field="w", k=2, dim=1, metric="IP", unwanted="seen")
+    assert sorted((r.q, r.rank, r.id) for r in hits.collect()) == [(0, 1, 4), (0, 2, 2), (1, 1, 5), (1, 2, 4), (2, 1, 5), (2, 2, 4)]

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from vecframe.plans.matching import recommendations
+from vecframe.plans import matching
+from vecframe.plans.matching import reader_profiles, reader_sums, recommendations
 from vecframe.runtime import run_path
 from vecframe.schema import ARTICLE_FIELDS, with_schema
 from vecframe.sources import csv
@@ -50,3 +51,18 @@ def test_recommendations_match_brute_force(spark):
         found = sorted(got[user])
         assert [f[0] for f in found] == [1, 2, 3, 4] and not read & {f[1] for f in found}
         assert np.allclose([f[2] for f in found], scores)
+
+
+def test_reads_leave_their_task_as_one_sum_for_each_reader(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(int(u), [float(x) for x in rng.integers(1, 5, 3)]) for u in [*rng.integers(0, 20, 500), 77]]
+    reads = spark.createDataFrame(rows, "user_id long, title_vector array<float>").coalesce(1)
+    sums = reader_sums(reads, 3).collect()
+    assert len(sums) == 21 and [r.user_id for r in sums if r.vector] == [77]
+    for held in (8192, 24):
+        # with room for few readers, a reader has several sums
+        monkeypatch.setattr(matching, "_READERS_SUMMED", held)
+        monkeypatch.setattr(matching, "_READS_ADDED", min(held, 8))
+        for r in reader_profiles(reads, 3).collect():
+            own = np.array([v for u, v in rows if u == r.user_id])
+            assert r.n == len(own) and np.allclose(r.profile, (own / np.linalg.norm(own, axis=1)[:, None]).mean(axis=0))
