@@ -102,3 +102,15 @@ def test_empty_tables_give_empty_results(documents):
     none = documents(["x"]).limit(0)
     assert remove_repeated_passages(none).count() == 0
     assert near_duplicate_groups(none).count() == 0
+
+
+def test_texts_are_shuffled_once_to_remove_passages(spark):
+    # made up for this test: one passage in two documents
+    texts = [" ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}" for i in range(10, 70)), "alone", None]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.doc_id: r.n_removed for r in cut.collect()} == {0: 50, 1: 50, 2: 0, 3: 0}
+        assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.llm.words import PLAIN, Words, find_words, text_slices
-from vecframe.runtime import saved
 
 WIDTH = 35
 #: Residues modulo the period whose differences take every value.
@@ -169,12 +168,17 @@ def _doc_key(doc_id: str, text: str) -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text)).alias("doc_key")
 
 
+def _keyed(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """The columns that each step reads. Steps that join the same columns share one shuffle of the texts."""
+    return docs.select(_doc_key(doc_id, text), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = WIDTH) -> DataFrame:
     """(doc_key, found): the hashes of the windows of ``width`` words that start at more than one place in the corpus."""
     if width < PERIOD:
         raise ValueError(f"a passage has at least {PERIOD} words")
     anchor = width - PERIOD + 1
-    texts = docs.select(_doc_key(doc_id, text), F.col(text).alias("text"))
+    texts = _keyed(docs, text, doc_id)
 
     def anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = find_words(batch.column("text"), PLAIN)
@@ -208,8 +212,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     words and give an empty text; repeated rows are copies of each other; a null
     id stays null. Each input row gives one row; other columns are not read.
     """
-    found = saved(repeated_passages(docs, text, doc_id, width), "repeated-passages")
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), _doc_key(doc_id, text))
+    found = repeated_passages(docs, text, doc_id, width)
+    rows = _keyed(docs, text, doc_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,7 +229,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
                 removed = np.cumsum(removed[:-1]) > 0
                 yield _kept(part.column("doc_id"), words, removed)
 
-    return (rows.join(found, "doc_key", "left").select("doc_id", "text", "found")
+    return (rows.join(found, "doc_key", "left")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
