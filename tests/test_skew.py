@@ -67,3 +67,22 @@ def test_pruned_range_join_equals_all_pairs(spark):
     want = sorted((r.left_id, r.right_id) for r in pair_join(df, df, left_key="id", right_key="id", field="v",
                                                              dim=6, max_l2=0.2).collect())
     assert got == want and len(want) > 0
+
+
+def test_many_queries_meet_only_their_lists_and_are_answered_in_slices(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    vectors = rng.integers(0, 6, (300, 4)).astype(float)
+    centroids = vectors[:20] + np.arange(20)[:, None] / 64
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>")
+    members = I.assign_lists(rows, centroids, "id", "v", keep=["v"]).select("list_id", "id", "v").localCheckpoint()
+    monkeypatch.setattr(I, "MANY_QUERIES", 64)
+    monkeypatch.setattr(I, "_SENT_BYTES", 120 * 4 * 8)
+    monkeypatch.setattr(I, "search_groups", None)
+    got = I.ivf_search(members, centroids, rows, key="id", field="v", qkey="id", qfield="v", k=3, nprobe=4, exclude_self=True, result_key="near")
+    of = {r.id: r.list_id for r in members.collect()}
+    want = set()
+    for i, v in enumerate(vectors):
+        probed = set(np.lexsort((np.arange(20), ((centroids - v) ** 2).sum(axis=1)))[:4].tolist())
+        near = sorted((float(((w - v) ** 2).sum()), j) for j, w in enumerate(vectors) if j != i and of[j] in probed)[:3]
+        want |= {(i, n, j, s) for n, (s, j) in enumerate(near, 1)}
+    assert {(r.id, r["rank"], r.near, r.score) for r in got.collect()} == want
